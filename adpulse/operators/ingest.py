@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.functions import validation
+from adpulse.functions.ids import name_based_uuid
 from adpulse.functions.metrics import round_price, utc_date
 
 _PAYLOAD = [c for c in schemas.EVENT_FIELDS]
@@ -40,7 +41,11 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def normalize(valid: DataFrame) -> DataFrame:
-    """Lower-case event ids and round prices to the stored 4 places."""
+    """Lower-case event ids and round prices to the stored 4 places.
+
+    Columns beyond the landing ones (such as ``source_position``) are kept.
+    """
+    extra = [c for c in valid.columns if c not in schemas.CLEAN_EVENT_COLUMNS]
     return valid.select(
         F.lower("event_id").alias("event_id"),
         *[
@@ -48,6 +53,7 @@ def normalize(valid: DataFrame) -> DataFrame:
             for c in schemas.EVENT_FIELDS
         ],
         F.col("created_at"),
+        *extra,
     )
 
 
@@ -81,15 +87,20 @@ def clean_events(raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = Fal
 
     ``as_of`` is the run time: it replaces a missing ``created_at``, so such a
     copy counts as the latest arrival. Rows without an event_id are each their
-    own event and get a new random UUID; that id is drawn before any shuffle so
-    a retried task draws the same one.
+    own event and gets a new UUID: derived from ``source_position`` when the
+    frame has it (so a rerun or a retried task gives the same id), else drawn
+    at random before any shuffle.
     """
     valid, _ = split_valid(raw)
     normalized = normalize(valid)
     run_time = F.lit(as_of).cast("timestamp")
     keyed = first_copy_per_id(normalized, [F.coalesce(F.col("created_at"), run_time)])
-    unkeyed = normalized.where(F.col("event_id").isNull()).withColumn("event_id", F.expr("uuid()"))
-    events = keyed.unionByName(unkeyed)
+    if "source_position" in normalized.columns:
+        new_id = name_based_uuid(F.lit("landing"), F.col("source_position"))
+    else:
+        new_id = F.expr("uuid()")
+    unkeyed = normalized.where(F.col("event_id").isNull()).withColumn("event_id", new_id)
+    events = keyed.unionByName(unkeyed.select(*keyed.columns))
     cols = [F.col(c) for c in ["event_id"] + schemas.EVENT_FIELDS]
     if keep_supplied_flag:
         cols.append(F.col("created_at").isNotNull().alias("created_at_supplied"))

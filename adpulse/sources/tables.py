@@ -8,6 +8,7 @@ push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse import schemas
 
@@ -30,8 +31,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(_DECLARED[name]).parquet(table_path(root, name))
 
 
-def landing_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "ad_events")
+def landing_events(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
+    """The landing feed. ``with_position`` adds ``source_position`` (file and
+    row number), which fixes the id given to a row that carries none."""
+    df = read_table(spark, root, "ad_events")
+    if with_position:
+        df = df.withColumn(
+            "source_position",
+            F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")),
+        )
+    return df
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
