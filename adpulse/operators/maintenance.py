@@ -39,15 +39,21 @@ def new_events(wh: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     return events.join(wh.stored_ids_except(load_id), on="event_id", how="left_anti")
 
 
-def ingest_landing(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str) -> LoadResult:
+def ingest_landing(
+    wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str, with_dates: bool = False
+) -> LoadResult:
     """Store a landing batch: quarantine rejected rows with their reasons,
     append clean events not stored before. Rerunning the same load, or any
-    later load of the same rows, appends nothing new."""
+    later load of the same rows, appends nothing new.
+
+    With ``with_dates`` the result lists the event dates of the batch's clean
+    events, taken before already-stored ids are removed, so a rerun after a
+    crash between append and refresh still refreshes them.
+    """
     _, rejected = ingest.split_valid(raw)
     clean = ingest.with_event_date(ingest.clean_events(raw, as_of))
-    fresh = new_events(wh, clean, load_id)
-    dates = event_dates(fresh)
-    wh.write_events(fresh, load_id)
+    dates = event_dates(clean) if with_dates else []
+    wh.write_events(new_events(wh, clean, load_id), load_id)
     wh.write_rejected(rejected, load_id)
     return LoadResult(load_id, dates)
 
@@ -84,14 +90,7 @@ def rebuild(wh: Warehouse, as_of: dt.datetime, names: tuple[str, ...] = ALL_ROLL
 def refresh_after_load(
     wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str, names: tuple[str, ...] = DAILY_AND_HOURLY
 ) -> LoadResult:
-    """Ingest one arrival batch, then refresh every date it touched.
-
-    The touched dates are those of the batch's clean events before stored ids
-    are removed, so a rerun after a crash between append and merge still
-    refreshes them.
-    """
-    clean = ingest.clean_events(raw, as_of)
-    dates = event_dates(clean)
-    result = ingest_landing(wh, raw, as_of, load_id)
-    refresh_dates(wh, dates, as_of, names)
-    return LoadResult(result.load_id, dates)
+    """Ingest one arrival batch, then refresh every date it touched."""
+    result = ingest_landing(wh, raw, as_of, load_id, with_dates=True)
+    refresh_dates(wh, result.dates, as_of, names)
+    return result
