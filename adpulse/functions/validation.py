@@ -59,11 +59,20 @@ def rule_columns() -> list[tuple[str, Column]]:
 
 
 def reasons(rules: list[tuple[str, Column]] | None = None) -> Column:
-    """Sorted distinct names of the broken rules; empty when the row is valid."""
+    """Sorted names of the broken rules; empty when the row is valid."""
     rules = rule_columns() if rules is None else rules
     flagged = F.array(*[F.when(broken, F.lit(name)) for name, broken in rules])
-    return F.array_sort(F.array_distinct(F.array_compact(flagged)))
+    return F.sort_array(F.array_compact(flagged))
 
 
 def is_valid(reasons_col: Column) -> Column:
     return F.size(reasons_col) == 0
+
+
+def breaks_none(rules: list[tuple[str, Column]] | None = None) -> Column:
+    """True when a row breaks no rule: one boolean expression, no array built."""
+    rules = rule_columns() if rules is None else rules
+    broken = F.lit(False)
+    for _, cond in rules:
+        broken = broken | F.coalesce(cond, F.lit(False))
+    return ~broken

@@ -33,11 +33,13 @@ def validate(raw: DataFrame) -> DataFrame:
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with their reasons) of a landing frame."""
-    checked = validate(raw)
-    valid = checked.where(validation.is_valid(F.col("reasons"))).drop("reasons")
-    rejected = checked.where(~validation.is_valid(F.col("reasons")))
-    return valid, rejected
+    """(valid rows, rejected rows with their reasons) of a landing frame.
+
+    Valid rows are kept by one boolean test; the reasons array is built only
+    for the rejected rows.
+    """
+    ok = validation.breaks_none()
+    return raw.where(ok), validate(raw.where(~ok))
 
 
 def normalize(valid: DataFrame) -> DataFrame:
@@ -89,18 +91,19 @@ def clean_events(raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = Fal
     copy counts as the latest arrival. Rows without an event_id are each their
     own event and gets a new UUID: derived from ``source_position`` when the
     frame has it (so a rerun or a retried task gives the same id), else drawn
-    at random before any shuffle.
+    at random before any shuffle. New ids are given before deduplication, so
+    one aggregate over one scan serves both kinds of rows.
     """
     valid, _ = split_valid(raw)
     normalized = normalize(valid)
     run_time = F.lit(as_of).cast("timestamp")
-    keyed = first_copy_per_id(normalized, [F.coalesce(F.col("created_at"), run_time)])
     if "source_position" in normalized.columns:
         new_id = name_based_uuid(F.lit("landing"), F.col("source_position"))
     else:
         new_id = F.expr("uuid()")
-    unkeyed = normalized.where(F.col("event_id").isNull()).withColumn("event_id", new_id)
-    events = keyed.unionByName(unkeyed.select(*keyed.columns))
+    # A missing id is replaced before grouping: a fresh id is a group of one.
+    identified = normalized.withColumn("event_id", F.coalesce(F.col("event_id"), new_id))
+    events = first_copy_per_id(identified, [F.coalesce(F.col("created_at"), run_time)])
     cols = [F.col(c) for c in ["event_id"] + schemas.EVENT_FIELDS]
     if keep_supplied_flag:
         cols.append(F.col("created_at").isNotNull().alias("created_at_supplied"))
