@@ -20,6 +20,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -98,9 +99,13 @@ def new_version(as_of: dt.datetime) -> str:
 
 def train(rows: DataFrame, as_of: dt.datetime) -> TrainedModel:
     """Fit the feature stages and a gradient-boosted tree classifier on ``rows``."""
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
-    pipeline = Pipeline(stages=feature_stages() + [GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS)])
-    model = pipeline.fit(rows)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+        gbt = GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS)
+        model = Pipeline(stages=feature_stages() + [gbt]).fit(rows)
+    finally:
+        rows.unpersist()
     return TrainedModel(new_version(as_of), model, int(stats["n"]), float(stats["rate"] or 0.0))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def event_dates(events: DataFrame) -> list[dt.date]:
 
 def new_events(wh: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     """Events whose id no other load has stored yet."""
-    return events.join(wh.stored_ids_except(load_id), on="event_id", how="left_anti")
+    return events.join(wh.taken_ids(events, load_id), on="event_id", how="left_anti")
 
 
 def ingest_landing(
@@ -51,9 +52,12 @@ def ingest_landing(
     crash between append and refresh still refreshes them.
     """
     _, rejected = ingest.split_valid(raw)
-    clean = ingest.with_event_date(ingest.clean_events(raw, as_of))
-    dates = event_dates(clean) if with_dates else []
-    wh.write_events(new_events(wh, clean, load_id), load_id)
+    clean = ingest.with_event_date(ingest.clean_events(raw, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dates = event_dates(clean) if with_dates else []
+        wh.write_events(new_events(wh, clean, load_id), load_id)
+    finally:
+        clean.unpersist()
     wh.write_rejected(rejected, load_id)
     return LoadResult(load_id, dates)
 

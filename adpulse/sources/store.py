@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse import schemas
+from adpulse.functions.joins import present_in
 from adpulse.operators.merge import merge_keyed
 
 EVENT_STORE = T.StructType(
@@ -196,11 +197,10 @@ class Warehouse:
         load are skipped, so re-reading the same landing files adds nothing.
         """
         if "source_position" in rejected.columns:
-            seen = (
-                self.rejected()
-                .where((F.col("load_id") != F.lit(load_id)) & F.col("source_position").isNotNull())
-                .select("source_position")
+            others = self.rejected().where(
+                (F.col("load_id") != F.lit(load_id)) & F.col("source_position").isNotNull()
             )
+            seen = present_in(others, rejected, ["source_position"])
             rejected = rejected.join(seen, on="source_position", how="left_anti")
         else:
             rejected = rejected.withColumn("source_position", F.lit(None).cast("string"))
@@ -230,6 +230,21 @@ class Warehouse:
             ev = ev.where(F.col("load_id") != F.lit(load_id))
         return ev.select("event_id")
 
+    def taken_ids(self, events: DataFrame, load_id: str | None) -> DataFrame:
+        """Ids of ``events`` that other loads have already stored.
+
+        The store's id column is probed with the batch's ids (broadcast when
+        their count allows), so the store is never shuffled for the check.
+        """
+        return present_in(self.stored_ids_except(load_id), events, ["event_id"])
+
+    def logged_positions(self, records: DataFrame, load_id: str) -> DataFrame:
+        """Topic positions of ``records`` that other loads have already logged."""
+        log = self.ingestion_log().where(
+            (F.col("load_id") != F.lit(load_id)) & F.col("kafka_partition").isNotNull()
+        )
+        return present_in(log, records, ["kafka_partition", "kafka_offset"])
+
     def _date_column(self, name: str, rows: DataFrame) -> Column:
         if name == "hourly_stats":
             return F.to_date(rows["hour"])

@@ -27,17 +27,14 @@ def ingest_topic_batch(wh: Warehouse, records: DataFrame, as_of: dt.datetime, lo
     Positions already logged by another load (redeliveries) are dropped first.
     Returns the event dates the batch's valid records touch.
     """
-    logged = (
-        wh.ingestion_log()
-        .where((F.col("load_id") != F.lit(load_id)) & F.col("kafka_partition").isNotNull())
-        .select(*messages.POSITION)
-    )
-    positions = messages.distinct_positions(records).join(logged, messages.POSITION, "left_anti")
+    distinct = messages.distinct_positions(records)
+    logged = wh.logged_positions(distinct, load_id)
+    positions = distinct.join(logged, messages.POSITION, "left_anti")
     parsed = messages.parse_records(positions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid_events = messages.as_events(parsed.where(F.size("reasons") == 0))
         dates = maintenance.event_dates(valid_events)
-        events, log = messages.settle(parsed, wh.stored_ids_except(load_id), as_of)
+        events, log = messages.settle(parsed, wh.taken_ids(valid_events, load_id), as_of)
         wh.write_events(events, load_id)
         wh.write_log(log, load_id)
     finally:
