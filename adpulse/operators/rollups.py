@@ -136,6 +136,21 @@ def campaign_reach(events: DataFrame) -> DataFrame:
     )
 
 
+def impression_frequency(events: DataFrame) -> DataFrame:
+    """Per campaign, how many devices saw it once, twice, three times ...
+
+    One row per (campaign_id, impressions per device) that occurs, counting
+    only impressions; the basis of frequency capping. Two aggregations, both
+    combined map-side: per (campaign, device), then per (campaign, frequency).
+    """
+    per_device = (
+        events.where(is_impression())
+        .groupBy("campaign_id", "device_id")
+        .agg(F.count(F.lit(1)).alias("frequency"))
+    )
+    return per_device.groupBy("campaign_id", "frequency").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def approx_campaign_reach(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """All-time reach per campaign estimated with HyperLogLog++, exact event counts."""
     return events.groupBy("campaign_id").agg(

@@ -56,6 +56,10 @@ def approx_reach_per_campaign(spark: SparkSession, root: str) -> DataFrame:
     return rollups.approx_campaign_reach(clean_events(spark, root))
 
 
+def frequency_per_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.impression_frequency(clean_events(spark, root))
+
+
 def ctr_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return rollups.segment_ctr(clean_events(spark, root))
 

@@ -132,6 +132,14 @@ JOIN (SELECT campaign_id, CAST(sum(devices) AS BIGINT) AS device_days FROM daily
   USING (campaign_id)
 """
 
+IMPRESSION_FREQUENCY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+per_device AS (
+  SELECT campaign_id, device_id, count(*) AS frequency FROM clean WHERE event_type = 'impression' GROUP BY 1, 2
+)
+SELECT campaign_id, frequency, count(*) AS devices FROM per_device GROUP BY 1, 2
+"""
+
 SEGMENT_CTR_SQL = f"""
 WITH {CLEAN_EVENTS_CTE}
 SELECT content_type, device_type, geo_region, CAST(hour("timestamp") AS INTEGER) AS hour_of_day,

@@ -196,3 +196,46 @@ def campaign_list_json(spark: SparkSession, root: str) -> DataFrame:
     path = wh.path("reports", "campaign_list")
     report_json.write_json_lines(rows, path)
     return report_json.read_json_lines(spark, path, "campaign_id")
+
+
+def hourly_run(
+    spark: SparkSession,
+    root: str,
+    windows: list[tuple[dt.datetime, dt.datetime]] | None = None,
+) -> DataFrame:
+    """The warehouse's hourly cycle, once per arrival window: extract the clean
+    events that arrived, load them once, rebuild the four rollups from the
+    store, archive the batch, and retrain the click model on stored events.
+
+    Returns one row per window and step with the rows it handled.
+    """
+    from adpulse.operators import click_model
+
+    if windows is None:
+        start = DEFAULT_WINDOW[0]
+        windows = [(start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 1)) for i in range(2)]
+    wh = open_warehouse(spark, "hourly-run")
+    archive_path = wh.path("archive", "events")
+    steps = []
+    for low, high in windows:
+        as_of = now_utc()
+        batch = extract_window(spark, root, low, high).persist()
+        try:
+            extracted = batch.count()
+            loaded = load_window(wh, batch, low, high)
+            archive.archive_batch(batch, archive_path, f"{low:%Y%m%dT%H%M%S}-{high:%Y%m%dT%H%M%S}")
+        finally:
+            batch.unpersist()
+        maintenance.rebuild(wh, as_of)
+        stored = wh.clean_events()
+        trained = click_model.train(click_model.feature_rows(stored), as_of)
+        click_model.save(spark, trained, wh.path("models", "ctr"))
+        label = f"{low:%Y-%m-%dT%H:%M}/{high:%Y-%m-%dT%H:%M}"
+        steps += [
+            (label, "extract", extracted, None),
+            (label, "load", wh.events().where(F.col("load_id").startswith("window-")).count(), str(loaded)),
+            (label, "rebuild", wh.rollup("campaign_metrics").count(), "campaign_metrics"),
+            (label, "archive", archive.read_archive(spark, archive_path).count(), None),
+            (label, "retrain", trained.train_rows, trained.version),
+        ]
+    return spark.createDataFrame(steps, "window string, step string, rows bigint, detail string")

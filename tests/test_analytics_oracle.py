@@ -15,6 +15,7 @@ CASES = [
     ("advertiser", analytics.advertiser_daily, sql.ADVERTISER_DAILY_SUMMARY_SQL, (), False),
     ("reach", analytics.reach_per_campaign, sql.CAMPAIGN_REACH_SQL, (), False),
     ("segment", analytics.ctr_by_segment, sql.SEGMENT_CTR_SQL, (), False),
+    ("frequency", analytics.frequency_per_campaign, sql.IMPRESSION_FREQUENCY_SQL, (), False),
     ("late", analytics.lateness_by_date, sql.LATE_ARRIVALS_SQL, (), False),
     ("list", analytics.stored_campaign_list, sql.CAMPAIGN_LIST_SQL, (), True),
     ("detail", analytics.stored_campaign_detail, sql.CAMPAIGN_DETAIL_SQL, (), False),
