@@ -230,13 +230,13 @@ class Warehouse:
             ev = ev.where(F.col("load_id") != F.lit(load_id))
         return ev.select("event_id")
 
-    def taken_ids(self, events: DataFrame, load_id: str | None) -> DataFrame:
+    def taken_ids(self, events: DataFrame, load_id: str | None, known_rows: int | None = None) -> DataFrame:
         """Ids of ``events`` that other loads have already stored.
 
         The store's id column is probed with the batch's ids (broadcast when
         their count allows), so the store is never shuffled for the check.
         """
-        return present_in(self.stored_ids_except(load_id), events, ["event_id"])
+        return present_in(self.stored_ids_except(load_id), events, ["event_id"], known_rows)
 
     def logged_positions(self, records: DataFrame, load_id: str) -> DataFrame:
         """Topic positions of ``records`` that other loads have already logged."""
