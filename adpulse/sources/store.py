@@ -73,11 +73,6 @@ MARKS = T.StructType(
     ]
 )
 
-# Tasks per event date when writing events: bounds the files per date while a
-# busy date is still written by several tasks.
-WRITE_SPREAD = 8
-
-
 class Warehouse:
     """Paths, readers and idempotent writers of one warehouse root."""
 
@@ -170,8 +165,10 @@ class Warehouse:
         """Store events under one load id, partitioned by UTC event date.
 
         Rewriting the same load id replaces that load's files only. Rows are
-        spread over a few tasks per date by a hash of the event id and sorted
-        by campaign inside each file, so campaign filters can skip row groups.
+        range-partitioned on (date, campaign, event id): tasks get balanced
+        shares even when one date or one campaign holds a large part of the
+        data, each file covers a narrow campaign range of one date, and
+        campaign filters can skip row groups.
         """
         rows = events
         for c in ["kafka_partition", "kafka_offset"]:
@@ -180,9 +177,8 @@ class Warehouse:
         if "event_date" not in rows.columns:
             rows = rows.withColumn("event_date", F.to_date("timestamp"))
         rows = rows.withColumn("load_id", F.lit(load_id)).select(*EVENT_STORE.fieldNames())
-        spread = F.pmod(F.xxhash64("event_id"), F.lit(WRITE_SPREAD))
         (
-            rows.repartition(F.col("event_date"), spread)
+            rows.repartitionByRange("event_date", "campaign_id", "event_id")
             .sortWithinPartitions("event_date", "campaign_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
