@@ -2,10 +2,12 @@
 
 ``ingest_landing`` validates, defaults and deduplicates a landing batch
 against everything already stored and appends the new events.
-``refresh_dates`` recomputes the rollups of the dates a batch touched from all
-stored events of those dates and merges them, so an event of any lateness is
-counted and batch size or order never changes the result. ``rebuild`` is the
-same computation over every date.
+Every load also records small partial aggregates (``operators.partials``);
+``refresh_after_load`` folds the partials of the dates a batch touched and
+merges the result, so an event of any lateness is counted and batch size or
+order never changes the result. ``refresh_dates`` recomputes chosen dates
+from their stored events instead (a repair path), and ``rebuild`` does that
+for every date.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators import ingest, rollups
+from adpulse.operators import ingest, partials, rollups
 from adpulse.sources.store import Warehouse
 
 DAILY_AND_HOURLY = ("campaign_metrics", "hourly_stats")
@@ -46,6 +48,17 @@ def new_events(wh: Warehouse, events: DataFrame, load_id: str, known_rows: int |
     return events.join(wh.taken_ids(events, load_id, known_rows), on="event_id", how="left_anti")
 
 
+def store_events(wh: Warehouse, events: DataFrame, load_id: str) -> None:
+    """Write events under ``load_id`` and record that load's partial aggregates."""
+    wh.write_events(events, load_id)
+    partials.record(wh, load_id)
+
+
+def store_new_events(wh: Warehouse, events: DataFrame, load_id: str, known_rows: int | None = None) -> None:
+    """Store the events whose id no other load has stored yet."""
+    store_events(wh, new_events(wh, events, load_id, known_rows), load_id)
+
+
 def ingest_landing(
     wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str, with_dates: bool = False
 ) -> LoadResult:
@@ -62,7 +75,7 @@ def ingest_landing(
     try:
         per_date = rows_per_date(clean)
         dates = sorted(per_date) if with_dates else []
-        wh.write_events(new_events(wh, clean, load_id, sum(per_date.values())), load_id)
+        store_new_events(wh, clean, load_id, sum(per_date.values()))
     finally:
         clean.unpersist()
     rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,7 +118,8 @@ def rebuild(wh: Warehouse, as_of: dt.datetime, names: tuple[str, ...] = ALL_ROLL
 def refresh_after_load(
     wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str, names: tuple[str, ...] = DAILY_AND_HOURLY
 ) -> LoadResult:
-    """Ingest one arrival batch, then refresh every date it touched."""
+    """Ingest one arrival batch, then refresh every date it touched by folding
+    the per-load partials of those dates (no re-read of their events)."""
     result = ingest_landing(wh, raw, as_of, load_id, with_dates=True)
-    refresh_dates(wh, result.dates, as_of, names)
+    partials.fold(wh, result.dates, as_of, names)
     return result

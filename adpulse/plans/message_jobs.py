@@ -75,7 +75,7 @@ def manual_backfill(spark: SparkSession, root: str) -> DataFrame:
     as_of = now_utc()
     events, log, outcome = messages.settle_manual(tables.manual_submissions(spark, root), as_of)
     load_id = "manual-" + uuid.uuid4().hex[:12]
-    wh.write_events(maintenance.new_events(wh, events, load_id), load_id)
+    maintenance.store_new_events(wh, events, load_id)
     wh.write_log(log, load_id)
     return outcome.select("request_id", "status", "event_id", *schemas.EVENT_FIELDS, "created_at")
 
@@ -96,7 +96,7 @@ def combined_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     wh = open_warehouse(spark, "combined")
     as_of = now_utc()
-    wh.write_events(combined_events(spark, root, as_of), "combined-" + uuid.uuid4().hex[:12])
+    maintenance.store_events(wh, combined_events(spark, root, as_of), "combined-" + uuid.uuid4().hex[:12])
     return rollups.daily_metrics(wh.clean_events(), as_of)
 
 

@@ -157,8 +157,7 @@ def load_window(wh: Warehouse, batch: DataFrame, low: dt.datetime, high: dt.date
     if wh.window_loaded(low, high):
         return False
     load_id = f"window-{low:%Y%m%dT%H%M%S}-{high:%Y%m%dT%H%M%S}"
-    fresh = maintenance.new_events(wh, batch, load_id)
-    wh.write_events(fresh, load_id)
+    maintenance.store_new_events(wh, batch, load_id)
     rows = wh.events().where(F.col("load_id") == load_id).count()
     wh.record_mark(low, high, rows, now_utc())
     return True

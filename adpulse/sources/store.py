@@ -64,6 +64,34 @@ ROLLUPS = {
     "advertiser_summary": (schemas.ADVERTISER_SUMMARY, ["advertiser_id", "date"]),
 }
 
+def _additive_schema(keys: list[T.StructField]) -> T.StructType:
+    return T.StructType(
+        keys
+        + [
+            T.StructField("impressions", T.LongType()),
+            T.StructField("clicks", T.LongType()),
+            T.StructField("events", T.LongType()),
+            T.StructField("spend", schemas.SPEND),
+            T.StructField("ctv_impressions", T.LongType()),
+        ]
+    )
+
+
+_CAMPAIGN = T.StructField("campaign_id", T.StringType())
+_ADVERTISER = T.StructField("advertiser_id", T.StringType())
+_DATE = T.StructField("date", T.DateType())
+_LOAD = T.StructField("load_id", T.StringType())
+
+# Per-load partial aggregates, stored by date and load id (see operators.partials).
+PARTIALS = {
+    "daily": _additive_schema([_CAMPAIGN, _DATE]),
+    "hourly": _additive_schema([_CAMPAIGN, T.StructField("hour", T.TimestampType()), _DATE]),
+    "publisher": _additive_schema([_CAMPAIGN, T.StructField("publisher_id", T.StringType()), _DATE]),
+    "advertiser": _additive_schema([_ADVERTISER, _DATE]),
+    "device_days": T.StructType([_CAMPAIGN, _DATE, T.StructField("device_id", T.StringType())]),
+    "advertiser_campaigns": T.StructType([_ADVERTISER, _DATE, _CAMPAIGN]),
+}
+
 MARKS = T.StructType(
     [
         T.StructField("low", T.TimestampType()),
@@ -99,6 +127,9 @@ class Warehouse:
     def rollup_path(self, name: str) -> str:
         return self.path("transformed", name)
 
+    def partial_path(self, name: str) -> str:
+        return self.path("state", name)
+
     @property
     def marks_path(self) -> str:
         return self.path("marks", "extract")
@@ -118,6 +149,8 @@ class Warehouse:
         ]
         for name, (schema, _) in ROLLUPS.items():
             tables.append(("transformed", name, self.rollup_path(name), schema, ["date"]))
+        for name, schema in PARTIALS.items():
+            tables.append(("state", name, self.partial_path(name), T.StructType(schema.fields + [_LOAD]), ["date", "load_id"]))
         tables.append(("marks", "extract", self.marks_path, MARKS, []))
         for _, _, path, schema, parts in tables:
             self._create(path, schema, parts)
@@ -160,6 +193,10 @@ class Warehouse:
     def marks(self) -> DataFrame:
         return self.spark.read.schema(MARKS).parquet(self.marks_path)
 
+    def partial(self, name: str) -> DataFrame:
+        schema = T.StructType(PARTIALS[name].fields + [_LOAD])
+        return self.spark.read.schema(schema).parquet(self.partial_path(name))
+
     # writers -----------------------------------------------------------------
     def write_events(self, events: DataFrame, load_id: str) -> None:
         """Store events under one load id, partitioned by UTC event date.
@@ -186,6 +223,18 @@ class Warehouse:
             .parquet(self.events_path)
         )
 
+    def write_partial(self, name: str, rows: DataFrame, load_id: str) -> None:
+        """Store one load's partial rows by date, replacing that load's earlier ones."""
+        (
+            rows.withColumn("load_id", F.lit(load_id))
+            .select(*PARTIALS[name].fieldNames(), "load_id")
+            .repartition(*[c for c in PARTIALS[name].fieldNames() if c not in ("impressions", "clicks", "events", "spend", "ctv_impressions")])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "load_id")
+            .parquet(self.partial_path(name))
+        )
+
     def write_rejected(self, rejected: DataFrame, load_id: str) -> None:
         """Quarantine rejected rows under one load id.
 

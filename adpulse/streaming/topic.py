@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import maintenance, messages
+from adpulse.operators import maintenance, messages, partials
 from adpulse.session import now_utc
 from adpulse.sources.store import Warehouse
 from adpulse.streaming.sources import topic_record_stream
@@ -35,7 +35,7 @@ def ingest_topic_batch(wh: Warehouse, records: DataFrame, as_of: dt.datetime, lo
         valid_events = messages.as_events(parsed.where(F.size("reasons") == 0))
         dates = maintenance.event_dates(valid_events)
         events, log = messages.settle(parsed, wh.taken_ids(valid_events, load_id), as_of)
-        wh.write_events(events, load_id)
+        maintenance.store_events(wh, events, load_id)
         wh.write_log(log, load_id)
     finally:
         parsed.unpersist()
@@ -63,7 +63,7 @@ def run_topic_ingest(
         as_of = now_utc()
         result = ingest_topic_batch(wh, batch, as_of, f"topic-{batch_id:012d}")
         if refresh:
-            maintenance.refresh_dates(wh, result.dates, as_of, refresh)
+            partials.fold(wh, result.dates, as_of, refresh)
 
     stream = topic_record_stream(spark, folder, name_glob, max_files_per_trigger)
     query = (
