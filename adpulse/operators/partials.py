@@ -44,8 +44,7 @@ def record(wh: Warehouse, load_id: str) -> None:
     load id replaces its partials.
     """
     events = (
-        wh.events()
-        .where(F.col("load_id") == F.lit(load_id))
+        wh.load_events(load_id)
         .select(
             "campaign_id",
             "advertiser_id",
@@ -60,20 +59,21 @@ def record(wh: Warehouse, load_id: str) -> None:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        wh.write_partial("daily", _additive(events, ["campaign_id", "date"]), load_id)
-        wh.write_partial("hourly", _additive(events, ["campaign_id", "hour", "date"]), load_id)
-        wh.write_partial("publisher", _additive(events, ["campaign_id", "publisher_id", "date"]), load_id)
-        wh.write_partial("advertiser", _additive(events, ["advertiser_id", "date"]), load_id)
-        wh.write_partial("device_days", events.select("campaign_id", "date", "device_id").distinct(), load_id)
-        wh.write_partial(
-            "advertiser_campaigns", events.select("advertiser_id", "date", "campaign_id").distinct(), load_id
-        )
+        frames = {
+            "daily": _additive(events, ["campaign_id", "date"]),
+            "hourly": _additive(events, ["campaign_id", "hour", "date"]),
+            "publisher": _additive(events, ["campaign_id", "publisher_id", "date"]),
+            "advertiser": _additive(events, ["advertiser_id", "date"]),
+            "device_days": events.select("campaign_id", "date", "device_id").distinct(),
+            "advertiser_campaigns": events.select("advertiser_id", "date", "campaign_id").distinct(),
+        }
+        wh.write_partials(frames, load_id)
     finally:
         events.unpersist()
 
 
 def _summed(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) -> DataFrame:
-    parts = wh.partial(name).where(F.col("date").isin(dates))
+    parts = wh.partial(name, dates)
     return parts.groupBy(*keys).agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
@@ -84,7 +84,7 @@ def _summed(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) ->
 
 
 def _distinct_count(wh: Warehouse, name: str, keys: list[str], member: str, dates: list[dt.date], alias: str):
-    members = wh.partial(name).where(F.col("date").isin(dates))
+    members = wh.partial(name, dates)
     return members.groupBy(*keys).agg(F.count_distinct(member).alias(alias))
 
 

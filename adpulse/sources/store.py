@@ -64,33 +64,27 @@ ROLLUPS = {
     "advertiser_summary": (schemas.ADVERTISER_SUMMARY, ["advertiser_id", "date"]),
 }
 
-def _additive_schema(keys: list[T.StructField]) -> T.StructType:
-    return T.StructType(
-        keys
-        + [
-            T.StructField("impressions", T.LongType()),
-            T.StructField("clicks", T.LongType()),
-            T.StructField("events", T.LongType()),
-            T.StructField("spend", schemas.SPEND),
-            T.StructField("ctv_impressions", T.LongType()),
-        ]
-    )
-
-
-_CAMPAIGN = T.StructField("campaign_id", T.StringType())
-_ADVERTISER = T.StructField("advertiser_id", T.StringType())
-_DATE = T.StructField("date", T.DateType())
-_LOAD = T.StructField("load_id", T.StringType())
-
-# Per-load partial aggregates, stored by date and load id (see operators.partials).
-PARTIALS = {
-    "daily": _additive_schema([_CAMPAIGN, _DATE]),
-    "hourly": _additive_schema([_CAMPAIGN, T.StructField("hour", T.TimestampType()), _DATE]),
-    "publisher": _additive_schema([_CAMPAIGN, T.StructField("publisher_id", T.StringType()), _DATE]),
-    "advertiser": _additive_schema([_ADVERTISER, _DATE]),
-    "device_days": T.StructType([_CAMPAIGN, _DATE, T.StructField("device_id", T.StringType())]),
-    "advertiser_campaigns": T.StructType([_ADVERTISER, _DATE, _CAMPAIGN]),
-}
+# Per-load partial aggregates (see operators.partials), one table for every
+# kind, stored by kind, date and load id. Each kind fills the key columns it
+# needs and leaves the others null.
+PARTIAL_KINDS = ["daily", "hourly", "publisher", "advertiser", "device_days", "advertiser_campaigns"]
+PARTIALS = T.StructType(
+    [
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("advertiser_id", T.StringType()),
+        T.StructField("publisher_id", T.StringType()),
+        T.StructField("device_id", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("impressions", T.LongType()),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("spend", schemas.SPEND),
+        T.StructField("ctv_impressions", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
 
 MARKS = T.StructType(
     [
@@ -127,8 +121,9 @@ class Warehouse:
     def rollup_path(self, name: str) -> str:
         return self.path("transformed", name)
 
-    def partial_path(self, name: str) -> str:
-        return self.path("state", name)
+    @property
+    def partials_path(self) -> str:
+        return self.path("state", "partials")
 
     @property
     def marks_path(self) -> str:
@@ -149,8 +144,7 @@ class Warehouse:
         ]
         for name, (schema, _) in ROLLUPS.items():
             tables.append(("transformed", name, self.rollup_path(name), schema, ["date"]))
-        for name, schema in PARTIALS.items():
-            tables.append(("state", name, self.partial_path(name), T.StructType(schema.fields + [_LOAD]), ["date", "load_id"]))
+        tables.append(("state", "partials", self.partials_path, PARTIALS, ["kind", "date", "load_id"]))
         tables.append(("marks", "extract", self.marks_path, MARKS, []))
         for _, _, path, schema, parts in tables:
             self._create(path, schema, parts)
@@ -193,9 +187,21 @@ class Warehouse:
     def marks(self) -> DataFrame:
         return self.spark.read.schema(MARKS).parquet(self.marks_path)
 
-    def partial(self, name: str) -> DataFrame:
-        schema = T.StructType(PARTIALS[name].fields + [_LOAD])
-        return self.spark.read.schema(schema).parquet(self.partial_path(name))
+    def partial(self, kind: str, dates: list[dt.date]) -> DataFrame:
+        """Partial rows of one kind and some dates, over all loads.
+
+        Only the folders of those dates are listed (a glob under the kind's
+        folder), so reading stays cheap however many loads the table holds.
+        """
+        if not dates:
+            return self.spark.createDataFrame([], PARTIALS)
+        glob = f"{self.partials_path}/kind={kind}/date={{{','.join(str(d) for d in sorted(set(dates)))}}}"
+        return self.spark.read.schema(PARTIALS).option("basePath", self.partials_path).parquet(glob)
+
+    def load_events(self, load_id: str) -> DataFrame:
+        """Events stored under one load id; only that load's folders are listed."""
+        glob = f"{self.events_path}/event_date=*/load_id={load_id}"
+        return self.spark.read.schema(EVENT_STORE).option("basePath", self.events_path).parquet(glob)
 
     # writers -----------------------------------------------------------------
     def write_events(self, events: DataFrame, load_id: str) -> None:
@@ -223,16 +229,24 @@ class Warehouse:
             .parquet(self.events_path)
         )
 
-    def write_partial(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Store one load's partial rows by date, replacing that load's earlier ones."""
+    def write_partials(self, frames: dict[str, DataFrame], load_id: str) -> None:
+        """Store one load's partial rows of every kind in one job, replacing
+        that load's earlier ones."""
+        rows = None
+        for kind, frame in frames.items():
+            part = frame
+            for f in PARTIALS.fields:
+                if f.name not in part.columns and f.name not in ("kind", "load_id"):
+                    part = part.withColumn(f.name, F.lit(None).cast(f.dataType))
+            part = part.withColumn("kind", F.lit(kind)).withColumn("load_id", F.lit(load_id))
+            part = part.select(*PARTIALS.fieldNames())
+            rows = part if rows is None else rows.unionByName(part)
         (
-            rows.withColumn("load_id", F.lit(load_id))
-            .select(*PARTIALS[name].fieldNames(), "load_id")
-            .repartition(*[c for c in PARTIALS[name].fieldNames() if c not in ("impressions", "clicks", "events", "spend", "ctv_impressions")])
+            rows.repartition("kind", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "load_id")
-            .parquet(self.partial_path(name))
+            .partitionBy("kind", "date", "load_id")
+            .parquet(self.partials_path)
         )
 
     def write_rejected(self, rejected: DataFrame, load_id: str) -> None:
