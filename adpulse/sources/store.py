@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,12 +197,21 @@ class Warehouse:
         if not dates:
             return self.spark.createDataFrame([], PARTIALS)
         glob = f"{self.partials_path}/kind={kind}/date={{{','.join(str(d) for d in sorted(set(dates)))}}}"
-        return self.spark.read.schema(PARTIALS).option("basePath", self.partials_path).parquet(glob)
+        return self._read_glob(PARTIALS, self.partials_path, glob)
 
     def load_events(self, load_id: str) -> DataFrame:
         """Events stored under one load id; only that load's folders are listed."""
         glob = f"{self.events_path}/event_date=*/load_id={load_id}"
-        return self.spark.read.schema(EVENT_STORE).option("basePath", self.events_path).parquet(glob)
+        return self._read_glob(EVENT_STORE, self.events_path, glob)
+
+    def _read_glob(self, schema: T.StructType, base: str, glob: str) -> DataFrame:
+        """Rows of the folders matching ``glob``; none matching reads as empty."""
+        try:
+            return self.spark.read.schema(schema).option("basePath", base).parquet(glob)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
 
     # writers -----------------------------------------------------------------
     def write_events(self, events: DataFrame, load_id: str) -> None:
