@@ -111,3 +111,55 @@ SELECT id_key AS event_id, ts AS "timestamp", event_type, campaign_id, advertise
        broker_time AS created_at, kafka_partition, kafka_offset
 FROM v WHERE rn = 1
 """
+
+
+def _combined_daily_sql() -> str:
+    from adpulse.plans.analytics_sql import CLEAN_EVENTS_CTE, DAILY_CAMPAIGN_METRICS_SQL
+
+    manual_src = (
+        "(SELECT request_id, NULL AS event_id, \"timestamp\", event_type, campaign_id, advertiser_id, "
+        "publisher_id, content_type, device_id, device_type, bid_price, geo_region, submitted_at AS created_at "
+        "FROM manual_events)"
+    )
+    manual_cte = (
+        CLEAN_EVENTS_CTE.replace("FROM ad_events", f"FROM {manual_src}")
+        .replace("valid AS (\n  SELECT lower(event_id)", "mvalid AS (\n  SELECT request_id, lower(event_id)")
+        .split("ranked AS (")[0]
+        .rstrip()
+        .rstrip(",")
+    )
+    # Feed rows, topic winners and valid submissions; ids the sources leave open
+    # get unique placeholders, which cannot collide with UUIDs.
+    union = f"""
+{CLEAN_EVENTS_CTE},
+{TOPIC_PARSED_CTE},
+{manual_cte},
+all_events AS (
+  SELECT coalesce(event_id, 'feed:' || row_number() OVER ()) AS event_id, "timestamp", event_type, campaign_id,
+         advertiser_id, publisher_id, content_type, device_id, device_type, bid_price, geo_region, created_at
+  FROM clean
+  UNION ALL
+  SELECT coalesce(id_key, 'topic:' || kafka_partition || ':' || kafka_offset), ts, event_type, campaign_id,
+         advertiser_id, publisher_id, content_type, device_id, device_type, CAST(round(price, 4) AS DECIMAL(10,4)),
+         geo_region, broker_time
+  FROM v WHERE rn = 1
+  UNION ALL
+  SELECT 'manual:' || request_id, "timestamp", event_type, campaign_id, advertiser_id, publisher_id, content_type,
+         device_id, device_type, bid_price, geo_region, created_at
+  FROM mvalid
+),
+first_copy AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY event_id
+           ORDER BY created_at IS NULL, created_at, "timestamp" NULLS FIRST, event_type NULLS FIRST,
+                    campaign_id NULLS FIRST, advertiser_id NULLS FIRST, publisher_id NULLS FIRST,
+                    content_type NULLS FIRST, device_id NULLS FIRST, device_type NULLS FIRST,
+                    bid_price NULLS FIRST, geo_region NULLS FIRST) AS pick
+  FROM all_events
+),
+combined AS (SELECT * FROM first_copy WHERE pick = 1)"""
+    daily_body = DAILY_CAMPAIGN_METRICS_SQL.split("SELECT campaign_id, CAST", 1)[1]
+    return f"WITH {union}\nSELECT campaign_id, CAST{daily_body}".replace("FROM clean\nGROUP BY 1, 2", "FROM combined\nGROUP BY 1, 2")
+
+
+COMBINED_DAILY_METRICS_SQL = _combined_daily_sql()

@@ -57,3 +57,10 @@ def test_stream_topic_daily_equals_batch_rollup_of_stored_events(spark, sf001):
     stored = message_jobs.stored_topic_events(message_jobs.consume_topic(spark, sf001))
     batch = rollups.daily_metrics(stored, now_utc()).drop("updated_at")
     assert daily.exceptAll(batch).count() == 0 and batch.exceptAll(daily).count() == 0
+
+
+def test_combined_rollup_matches_sql(spark, request):
+    for name in ("sf001", "odd"):
+        folder = request.getfixturevalue(name)
+        assert_same(message_jobs.combined_daily_metrics(spark, folder), message_jobs_sql.COMBINED_DAILY_METRICS_SQL,
+                    folder, drop=("updated_at",))
