@@ -163,3 +163,21 @@ combined AS (SELECT * FROM first_copy WHERE pick = 1)"""
 
 
 COMBINED_DAILY_METRICS_SQL = _combined_daily_sql()
+
+
+def _topic_daily_sql() -> str:
+    from adpulse.plans.analytics_sql import DAILY_CAMPAIGN_METRICS_SQL
+
+    body = DAILY_CAMPAIGN_METRICS_SQL.split("SELECT campaign_id, CAST", 1)[1]
+    body = body.replace("FROM clean\nGROUP BY 1, 2", "FROM topic_events\nGROUP BY 1, 2")
+    return f"""WITH {TOPIC_PARSED_CTE},
+topic_events AS (
+  SELECT ts AS "timestamp", event_type, campaign_id, content_type, device_id,
+         CAST(round(price, 4) AS DECIMAL(10,4)) AS bid_price
+  FROM v WHERE rn = 1
+)
+SELECT campaign_id, CAST{body}"""
+
+
+# Daily rollup of the events the topic ingest stores.
+TOPIC_DAILY_METRICS_SQL = _topic_daily_sql()

@@ -64,3 +64,8 @@ def test_combined_rollup_matches_sql(spark, request):
         folder = request.getfixturevalue(name)
         assert_same(message_jobs.combined_daily_metrics(spark, folder), message_jobs_sql.COMBINED_DAILY_METRICS_SQL,
                     folder, drop=("updated_at",))
+
+
+def test_topic_daily_rollup_matches_sql(spark, odd):
+    assert_same(message_jobs.stream_topic_daily_metrics(spark, odd), message_jobs_sql.TOPIC_DAILY_METRICS_SQL, odd,
+                drop=("updated_at",))
