@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import sharding
+from adpulse.llm import near_dedup, sharding
 
 SHARDS = 16
 
@@ -20,3 +20,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(docs, sharding.balanced_tree(SHARDS), new_shard=SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of 5-word shingles are at least 0.85 similar."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
