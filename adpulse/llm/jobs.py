@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import near_dedup, sharding
+from adpulse.llm import near_dedup, rule_ensemble, sharding
 
 SHARDS = 16
+GOOD_SCORE = 0.3
+
+
+def fold(parts: int) -> Column:
+    """Which of `parts` equal parts a document belongs to, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +31,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of 5-word shingles are at least 0.85 similar."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality by rules learnt from four fifths of the labels."""
+    docs = table(spark, folder, "documents")
+    model = rule_ensemble.fit_on(docs, table(spark, folder, "labels"), "quality", fold(5) != 0)
+    return rule_ensemble.scored(docs, model, ["doc_id"]).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
