@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import near_dedup, rule_ensemble, sharding
+from adpulse.llm import near_dedup, robust_rules, rule_ensemble, sharding
 
 SHARDS = 16
 GOOD_SCORE = 0.3
@@ -40,3 +40,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rule_ensemble.scored(docs, model, ["doc_id"]).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by base rules and by its distance from its language and source."""
+    return robust_rules.judge(table(spark, folder, "documents"))
