@@ -11,8 +11,8 @@ than once in a million times.
 
 Large groups don't make all their pairs. Documents with equal shingle sets are one
 node from the start. In every band bucket each document is first compared with one
-document only, the smallest; then those that this left outside the smallest one's
-component are compared with the members of other components.
+document only, the smallest. Buckets that this leaves in more than one component are
+then compared in full, block by block inside the tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BITS = 4
 SLACK = 5
 #: Ids that are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Documents of a bucket that are compared with as many others at a time.
+BLOCK_DOCS = 128
 
 _SEEDS = np.random.default_rng(128).integers(1, 2**32 - 1, (2, PERMUTATIONS), dtype=np.uint32)
 _SEEDS[1] |= 1
@@ -135,9 +137,9 @@ def _may_link(threshold: float) -> Column:
     return sizes & (estimated_similarity(F.col("a.bits"), F.col("b.bits")) >= threshold - SLACK * error)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc ids that reach `percent` on their full shingle sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+def shingles_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and `shingles`, the sorted hashes of the full set, for the distinct `ids`."""
+    ids = ids.toDF("doc_id").distinct().checkpoint()
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def keep_sets(batches):
@@ -146,6 +148,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 [found, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"]
             )
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        .mapInArrow(keep_sets, f"doc_id {kind}, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
+    )
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc ids that reach `percent` on their full shingle sets."""
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -157,16 +169,64 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = (
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-        .mapInArrow(keep_sets, f"doc_id {kind}, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
-    )
+    sets = shingles_of(pairs.select(F.explode(F.array("a", "b"))), docs)
     return (
         pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
         .select("a", "b", "a_set", "b_set").mapInArrow(compare, f"a {kind}, b {kind}")
     )
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    fresh = np.concatenate([[True], values[1:] != values[:-1]])
+    column = np.cumsum(fresh) - 1
+    shared = np.bincount(column)[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    counts = np.diag([float(len(s)) for s in sets]).astype(np.float32)
+    np.fill_diagonal(counts, 0)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        counts += has @ has.T
+    return counts
+
+
+def links_in_blocks(met: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the documents of each `band` as all links within it would.
+
+    A band's documents are dealt into blocks, and every two blocks meet in one task,
+    which compares full sets and returns at most one link for each document. So memory
+    is bounded, and a large group doesn't put out its pairs.
+    """
+    def link(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles").combine_chunks()]
+        sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        np.fill_diagonal(linked, True)
+        lowest, before = np.arange(len(sets)), None
+        while before is None or (lowest != before).any():
+            before, lowest = lowest, np.where(linked, lowest, len(sets)).min(axis=1)
+        ids = group.column("doc_id").combine_chunks()
+        joined = np.flatnonzero(lowest != np.arange(len(sets)))
+        return pa.table({"a": ids.take(pa.array(lowest[joined])), "b": ids.take(pa.array(joined))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sized = met.join(met.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks")), "band")
+    own, other = F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = (
+        sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("band", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "doc_id")
+    )
+    return (
+        dealt.join(shingles_of(met.select("doc_id"), docs), "doc_id")
+        .groupBy("band", "i", "j").applyInArrow(link, f"a {kind}, b {kind}").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of docs.
 
@@ -205,17 +265,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select("band", "doc_id", "hub", F.coalesce("group", "doc_id").alias("group"),
                 F.coalesce("hub_group", "hub").alias("hub_group"))
     ).checkpoint()
-    outside = placed.where(F.col("group") != F.col("hub_group"))
-    mixed = placed.join(outside.select("band").distinct(), "band", "left_semi").join(traits, "doc_id")
-    a, b = mixed.where(F.col("group") != F.col("hub_group")).alias("a"), mixed.alias("b")
-    crossing = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
-                      & (F.col("b.doc_id") != F.col("b.hub"))
-                      & ((F.col("a.doc_id") < F.col("b.doc_id")) | (F.col("b.group") == F.col("b.hub_group")))
-                      & _may_link(percent / 100))
-    rest = crossing.select(
-        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
-    ).distinct().checkpoint()
-    links = links.union(confirmed(rest, docs, percent))
+    outside = placed.where(F.col("group") != F.col("hub_group")).select("band").distinct()
+    mixed = placed.join(outside, "band", "left_semi").select("band", "doc_id")
+    mixed = mixed.join(mixed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 2"), "band", "left_semi")
+    links = links.union(links_in_blocks(mixed.checkpoint(), docs, percent))
 
     component = connected_components(links).toDF("first", "component")
     member = signed.select("doc_id", "n_shingles", "set_id").join(first, "set_id", "left").join(component, "first", "left")
