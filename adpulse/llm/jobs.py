@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import near_dedup, robust_rules, rule_ensemble, sharding
+from adpulse.llm import line_dedup, near_dedup, robust_rules, rule_ensemble, sharding
 
 SHARDS = 16
 GOOD_SCORE = 0.3
@@ -45,3 +45,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by base rules and by its distance from its language and source."""
     return robust_rules.judge(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier run of the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
