@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import line_dedup, near_dedup, robust_rules, rule_ensemble, sharding
+from adpulse.llm import line_dedup, near_dedup, robust_rules, rule_ensemble, sharding, word_bpe
 
 SHARDS = 16
 GOOD_SCORE = 0.3
 
 
+def vocabulary_file() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def fold(parts: int) -> Column:
     """Which of `parts` equal parts a document belongs to, by the checksum of its id."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
@@ -51,3 +58,14 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that repeat an earlier run of the corpus."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    encoded = word_bpe.encode_documents(table(spark, folder, "documents"), vocabulary_file())
+    return word_bpe.decode_documents(encoded, vocabulary_file()).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
