@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import line_dedup, near_dedup, robust_rules, rule_ensemble, sharding, word_bpe
+from adpulse.llm import line_dedup, near_dedup, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
 
 SHARDS = 16
 GOOD_SCORE = 0.3
@@ -69,3 +69,11 @@ def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, related documents together."""
+    pieces = retrieval_packing.pack_documents(table(spark, folder, "documents"), vocabulary_file())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
