@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import line_dedup, near_dedup, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
+from adpulse.llm import language_id, line_dedup, near_dedup, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
 
 SHARDS = 16
 GOOD_SCORE = 0.3
@@ -77,3 +77,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document by a model learnt from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = language_id.fit_languages(docs, fold(3) != 1)
+    return language_id.identify(docs, model, ["doc_id"]).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score"
+    )
