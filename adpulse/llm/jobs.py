@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language_id, line_dedup, near_dedup, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
+from adpulse.llm import language_id, line_dedup, near_dedup, one_bit_search, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
 
 SHARDS = 16
 GOOD_SCORE = 0.3
@@ -86,3 +86,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model, ["doc_id"]).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score"
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100."""
+    return one_bit_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
