@@ -81,10 +81,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     sizes = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("size")).count()
     most = sizes.orderBy(F.desc("count"), "size").first()
     vectors = usable(vectors, most["size"] if most else 0)
-    count, mean = vectors.agg(F.count(F.lit(1)), Summarizer.mean(array_to_vector("embedding"))).first()
+    count = vectors.count()
     if not count:
         return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    centre, turn = mean.toArray(), rotation(most["size"])
+    centre = vectors.agg(Summarizer.mean(array_to_vector("embedding"))).first()[0].toArray()
+    turn = rotation(most["size"])
 
     def add_codes(batches):
         for batch in batches:
