@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -272,11 +272,26 @@ def text_groups(texts: list[str | None], chars: int = 2_000_000) -> Iterator[lis
         yield group
 
 
-def frequent_words(docs: DataFrame, count: int) -> list[str]:
-    """The `count` most frequent words of all texts, ties in word order."""
+def frequent_words(docs: DataFrame, most: int) -> list[str]:
+    """The most frequent words of all texts, at most `most`.
+
+    Words of equal or nearly equal frequency are taken together or not at all, so a
+    small table of how many words have which frequency gives the limit, and no more
+    than `most` words reach the driver.
+    """
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(count)
-    return [row.word for row in top.collect()]
+    level = F.floor(F.log2("n") * 16).alias("level")
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).select("word", level).persist(StorageLevel.DISK_ONLY)
+    levels = counted.groupBy("level").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect()
+    taken, least = 0, None
+    for row in levels:
+        taken += row["words"]
+        if taken > most:
+            break
+        least = row["level"]
+    found = [] if least is None else [row["word"] for row in counted.where(F.col("level") >= least).collect()]
+    counted.unpersist()
+    return found
 
 
 def ship_lexicon(docs: DataFrame, bpe: WordBpe, count: int = LEXICON_WORDS) -> str:
