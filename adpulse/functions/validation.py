@@ -27,11 +27,11 @@ TEXT_LIMITS = {
 # A stored price must stay below this in absolute value after rounding to 4 places.
 PRICE_LIMIT = 1000000
 
-# 8-4-4-4-12 hexadecimal UUID text, any case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# 8-4-4-4-12 hexadecimal UUID text, any case; no newline may follow.
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # A well-formed device id: dev_ followed by a lower-case UUID.
-DEVICE_ID_PATTERN = r"^dev_[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+DEVICE_ID_PATTERN = r"^dev_[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_uuid(col: Column) -> Column:

@@ -48,6 +48,20 @@ def _kind(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
+def parse_object(payload: Column) -> tuple[Column, Column]:
+    """(the payload as a variant, whether it is one JSON object and nothing else).
+
+    The parser stops after the first value and ignores what follows, so the payload
+    is parsed as the only element of a list in an object with one key.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), payload, F.lit("]}")))
+    value = F.try_variant_get(wrapped, "$.v[0]", "variant")
+    alone = F.try_variant_get(wrapped, "$.v[1]", "variant").isNull() & (
+        F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 1
+    )
+    return value, F.coalesce(F.schema_of_variant(value).startswith("OBJECT") & alone, F.lit(False))
+
+
 def parse_records(positions: DataFrame) -> DataFrame:
     """Payload fields as event columns plus ``reasons`` (empty when valid).
 
@@ -55,15 +69,14 @@ def parse_records(positions: DataFrame) -> DataFrame:
     apply, with ``bad_timestamp`` for time text that is not ISO-8601 and
     ``bad_price`` for a price that is not a JSON number.
     """
-    v = F.try_parse_json(F.col("payload"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    v, is_object = parse_object(F.col("payload"))
     null_payload = F.col("payload").isNull() | (F.col("payload") == F.lit(""))
     ts_text = _field(v, "timestamp")
     ts_kind = _kind(v, "timestamp")
     ts_value = ts_text.try_cast("timestamp")
     price_kind = _kind(v, "bid_price")
     price_is_number = F.coalesce(price_kind.rlike(_NUMBER_KIND), F.lit(False))
-    price_value = _field(v, "bid_price", "decimal(38,8)")
+    price_value = _field(v, "bid_price", "decimal(38,30)")
     id_text = _field(v, "event_id")
     parsed = positions.select(
         *POSITION,

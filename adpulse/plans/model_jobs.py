@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import click_model as cm
-from adpulse.plans.analytics import clean_events
+from adpulse.operators import ingest
 from adpulse.plans.warehouse_jobs import open_warehouse
-from adpulse.session import now_utc
+from adpulse.session import now_utc, use_utc
 from adpulse.sources import tables
 
 
 def feature_frame(spark: SparkSession, root: str) -> DataFrame:
-    return cm.feature_rows(clean_events(spark, root))
+    """Features of every clean event. Ids that ingest supplies follow from the row's
+    place in the feed, so each event is on the same side of the split every time."""
+    use_utc(spark)
+    return cm.feature_rows(ingest.clean_events(tables.landing_events(spark, root, with_position=True), now_utc()))
 
 
 def click_features(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone so dates and hours are UTC buckets."""
+    """Pin the session time zone so dates and hours are UTC buckets.
+
+    JSON payloads may repeat a key, as JSON itself allows; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
