@@ -1,34 +1,14 @@
-"""Join helpers that broadcast only sides of a checked size."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Most keys a broadcast side may hold: a hashed relation of a few hundred MB
-# that every executor can keep in memory.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    ``known_rows`` is an upper bound the caller already has; without one the
-    rows are counted (stopping one past the bound). A large side falls back
-    to a shuffle join instead of overflowing executor memory.
-    """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def present_in(big: DataFrame, keys: DataFrame, on: list[str], known_rows: int | None = None) -> DataFrame:
+def present_in(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Distinct ``on`` values of ``keys`` that also occur in ``big``.
 
-    ``big`` is streamed through a semi join against the (checked) broadcast
-    keys, so only the probe columns of ``big`` are scanned and nothing of it
-    is shuffled when the keys are small. ``known_rows`` bounds ``keys``.
+    Only the probe columns of ``big`` are read. The join carries no hint: Spark
+    broadcasts the keys when it finds them small and shuffles otherwise.
     """
-    small = broadcast_if_small(keys.select(*on).distinct(), known_rows=known_rows)
-    return big.select(*on).join(small, on=on, how="left_semi").distinct()
+    return big.select(*on).join(keys.select(*on).distinct(), on=on, how="left_semi").distinct()

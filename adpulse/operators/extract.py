@@ -14,5 +14,5 @@ from pyspark.sql import functions as F
 
 
 def arrival_window(events: DataFrame, low: dt.datetime, high: dt.datetime) -> DataFrame:
-    """Events with low < created_at <= high (a filter Parquet scans push down)."""
+    """Events with low < created_at <= high ."""
     return events.where((F.col("created_at") > F.lit(low)) & (F.col("created_at") <= F.lit(high)))

@@ -37,15 +37,9 @@ def event_dates(events: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in events.select(F.to_date("timestamp").alias("d")).distinct().collect() if r[0])
 
 
-def rows_per_date(events: DataFrame) -> dict[dt.date, int]:
-    """Rows of a batch per UTC event date (one entry per calendar day)."""
-    counted = events.groupBy(F.to_date("timestamp").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()
-    return {r.d: r.n for r in counted}
-
-
-def new_events(wh: Warehouse, events: DataFrame, load_id: str, known_rows: int | None = None) -> DataFrame:
+def new_events(wh: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     """Events whose id no other load has stored yet."""
-    return events.join(wh.taken_ids(events, load_id, known_rows), on="event_id", how="left_anti")
+    return events.join(wh.taken_ids(events, load_id), on="event_id", how="left_anti")
 
 
 def store_events(wh: Warehouse, events: DataFrame, load_id: str) -> None:
@@ -54,9 +48,9 @@ def store_events(wh: Warehouse, events: DataFrame, load_id: str) -> None:
     partials.record(wh, load_id)
 
 
-def store_new_events(wh: Warehouse, events: DataFrame, load_id: str, known_rows: int | None = None) -> None:
+def store_new_events(wh: Warehouse, events: DataFrame, load_id: str) -> None:
     """Store the events whose id no other load has stored yet."""
-    store_events(wh, new_events(wh, events, load_id, known_rows), load_id)
+    store_events(wh, new_events(wh, events, load_id), load_id)
 
 
 def ingest_landing(
@@ -73,9 +67,8 @@ def ingest_landing(
     _, rejected = ingest.split_valid(raw)
     clean = ingest.with_event_date(ingest.clean_events(raw, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_date = rows_per_date(clean)
-        dates = sorted(per_date) if with_dates else []
-        store_new_events(wh, clean, load_id, sum(per_date.values()))
+        dates = event_dates(clean) if with_dates else []
+        store_new_events(wh, clean, load_id)
     finally:
         clean.unpersist()
     rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)

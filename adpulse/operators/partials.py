@@ -72,6 +72,17 @@ def record(wh: Warehouse, load_id: str) -> None:
         events.unpersist()
 
 
+def record_missing(wh: Warehouse) -> list[str]:
+    """Record partials of loads that have events but none, as a crash between the
+    two writes leaves them; returns their load ids."""
+    loads = wh.events().select("load_id").distinct()
+    recorded = wh.partials().select("load_id").distinct()
+    missing = sorted(r.load_id for r in loads.join(recorded, "load_id", "left_anti").collect())
+    for load_id in missing:
+        record(wh, load_id)
+    return missing
+
+
 def _summed(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) -> DataFrame:
     parts = wh.partial(name, dates)
     return parts.groupBy(*keys).agg(

@@ -1,9 +1,9 @@
 """Jobs that write: ingest into the event store, merge rollups, extract, load,
 archive and emit JSON.
 
-Each job works in a fresh warehouse under the cluster's shared checkpoint
-folder, does its writes when called, and returns a DataFrame read back from
-what it wrote, so collecting the result twice gives the same rows.
+Each job works on the warehouse it is given, or on a new one under the cluster's
+shared checkpoint folder. It does its writes when called and returns a DataFrame
+read back from what it wrote, so collecting the result twice gives the same rows.
 """
 
 from __future__ import annotations
@@ -15,19 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.operators import extract, ingest, maintenance, reports, rollups
+from adpulse.operators import extract, ingest, maintenance, partials, reports, rollups
 from adpulse.session import new_warehouse, now_utc, use_utc
 from adpulse.sources import archive, report_json, tables
 from adpulse.sources.store import Warehouse
 
+#: Before any event arrived.
+BEGINNING = dt.datetime(1970, 1, 1)
 DEFAULT_RANGE = (dt.date(2026, 3, 10), dt.date(2026, 3, 12))
 DEFAULT_WINDOW = (dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 11))
 
 
-def open_warehouse(spark: SparkSession, name: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, name: str, store: str | None = None) -> Warehouse:
+    """The warehouse in the folder ``store``, or a new one named after its job.
+
+    What a crashed run left unfinished in an existing store is completed first.
+    """
     use_utc(spark)
-    wh = Warehouse(spark, new_warehouse(spark, name))
+    wh = Warehouse(spark, store or new_warehouse(spark, name))
     wh.init_tables()
+    if store:
+        wh.finish_merges()
+        partials.record_missing(wh)
     return wh
 
 
@@ -35,34 +44,38 @@ def _run_id(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Validate, default and deduplicate the landing feed into a new event
-    store partitioned by event date; return the stored clean events."""
-    wh = open_warehouse(spark, "ingest")
+def ingest_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Validate, default and deduplicate the landing feed into an event store
+    partitioned by event date; return the stored clean events. Running it again on
+    the same store adds nothing."""
+    wh = open_warehouse(spark, "ingest", store)
     raw = tables.landing_events(spark, root, with_position=True)
     maintenance.ingest_landing(wh, raw, now_utc(), _run_id("feed"))
     return wh.clean_events()
 
 
-def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Create the raw and reporting tables, take over the stored rollups, and
-    list every table with its location and row count."""
-    wh = open_warehouse(spark, "init")
-    wh.adopt_rollup("campaign_metrics", tables.stored_daily(spark, root))
-    wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, root).withColumn("date", F.to_date("hour")))
+def init_warehouse(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Create the raw and reporting tables where they don't exist, take over the
+    stored rollups, and list every table with its columns, location and row count."""
+    wh = open_warehouse(spark, "init", store)
+    if not store:
+        wh.adopt_rollup("campaign_metrics", tables.stored_daily(spark, root))
+        wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, root).withColumn("date", F.to_date("hour")))
     listing = wh.init_tables()
     readers = {
         ("raw", "events"): wh.events,
         ("raw", "rejected"): wh.rejected,
         ("raw", "ingestion_log"): wh.ingestion_log,
         ("marks", "extract"): wh.marks,
+        ("state", "partials"): wh.partials,
     }
     frames = []
     for ns, name, path in listing:
-        reader = readers.get((ns, name)) or (lambda n=name: wh.rollup(n))
+        rows = readers[ns, name]() if (ns, name) in readers else wh.rollup(name)
         frames.append(
-            reader().agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(ns).alias("namespace"), F.lit(name).alias("table_name"), F.lit(path).alias("location"), "rows"
+            rows.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(ns).alias("namespace"), F.lit(name).alias("table_name"),
+                F.lit(", ".join(rows.columns)).alias("columns"), F.lit(path).alias("location"), "rows",
             )
         )
     out = frames[0]
@@ -71,20 +84,22 @@ def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def upsert_daily(spark: SparkSession, root: str) -> DataFrame:
+def upsert_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge a fresh daily rollup of the clean events into the stored daily table."""
-    wh = open_warehouse(spark, "upsert-daily")
-    wh.adopt_rollup("campaign_metrics", tables.stored_daily(spark, root))
+    wh = open_warehouse(spark, "upsert-daily", store)
+    if not store:
+        wh.adopt_rollup("campaign_metrics", tables.stored_daily(spark, root))
     as_of = now_utc()
     fresh = rollups.daily_metrics(ingest.clean_events(tables.landing_events(spark, root), as_of), as_of)
     wh.merge_rollup("campaign_metrics", fresh)
     return wh.rollup("campaign_metrics")
 
 
-def upsert_hourly(spark: SparkSession, root: str) -> DataFrame:
+def upsert_hourly(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge a fresh hourly rollup of the clean events into the stored hourly table."""
-    wh = open_warehouse(spark, "upsert-hourly")
-    wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, root).withColumn("date", F.to_date("hour")))
+    wh = open_warehouse(spark, "upsert-hourly", store)
+    if not store:
+        wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, root).withColumn("date", F.to_date("hour")))
     fresh = rollups.hourly_stats(ingest.clean_events(tables.landing_events(spark, root), now_utc()))
     wh.merge_rollup("hourly_stats", fresh)
     return wh.rollup("hourly_stats")
@@ -104,10 +119,10 @@ def refresh_date_range(
     return wh.rollup("campaign_metrics")
 
 
-def rebuild_rollups(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_rollups(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the daily, hourly, publisher and advertiser rollups from the
     stored clean events and report each table's rows and totals."""
-    wh = open_warehouse(spark, "rebuild")
+    wh = open_warehouse(spark, "rebuild", store)
     as_of = now_utc()
     maintenance.ingest_landing(wh, tables.landing_events(spark, root, with_position=True), as_of, _run_id("feed"))
     maintenance.rebuild(wh, as_of)
@@ -163,10 +178,10 @@ def load_window(wh: Warehouse, batch: DataFrame, low: dt.datetime, high: dt.date
     return True
 
 
-def load_extract(spark: SparkSession, root: str) -> DataFrame:
+def load_extract(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the default window into an empty warehouse event table, then the
     same window again (which adds nothing); return the table."""
-    wh = open_warehouse(spark, "load")
+    wh = open_warehouse(spark, "load", store)
     low, high = DEFAULT_WINDOW
     batch = extract_window(spark, root, low, high)
     load_window(wh, batch, low, high)
@@ -174,10 +189,10 @@ def load_extract(spark: SparkSession, root: str) -> DataFrame:
     return wh.clean_events()
 
 
-def archive_window(spark: SparkSession, root: str) -> DataFrame:
+def archive_window(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Archive the default window's events by year/month/day of the event
     date, twice (the rerun leaves one copy); return the archive."""
-    wh = open_warehouse(spark, "archive")
+    wh = open_warehouse(spark, "archive", store)
     low, high = DEFAULT_WINDOW
     batch = extract_window(spark, root, low, high)
     path = wh.path("archive", "events")
@@ -201,19 +216,24 @@ def hourly_run(
     spark: SparkSession,
     root: str,
     windows: list[tuple[dt.datetime, dt.datetime]] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """The warehouse's hourly cycle, once per arrival window: extract the clean
     events that arrived, load them once, rebuild the four rollups from the
     store, archive the batch, and retrain the click model on stored events.
 
+    Without windows there are two runs: the first takes everything that arrived up to
+    the feed's last full hour, the second the rest.
+
     Returns one row per window and step with the rows it handled.
     """
     from adpulse.operators import click_model
 
     if windows is None:
-        start = DEFAULT_WINDOW[0]
-        windows = [(start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 1)) for i in range(2)]
-    wh = open_warehouse(spark, "hourly-run")
+        use_utc(spark)
+        last = tables.landing_events(spark, root).agg(F.date_trunc("hour", F.max("created_at"))).first()[0]
+        windows = [(BEGINNING, last), (last, last + dt.timedelta(hours=1))] if last else []
+    wh = open_warehouse(spark, "hourly-run", store)
     archive_path = wh.path("archive", "events")
     steps = []
     for low, high in windows:

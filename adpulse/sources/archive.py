@@ -1,7 +1,7 @@
 """Archive of event batches as Parquet folders by year, month and day.
 
-Rows are range-partitioned on (day, campaign, event id) before writing, so a
-busy day is written by many tasks of similar size.
+Rows are gathered by day before writing, and Spark splits a busy day over
+several tasks.
 
 The folders follow the UTC event date, so late events land in their own old
 dates. Each batch is written under its own batch id inside the day folders
@@ -38,7 +38,7 @@ def archive_batch(events: DataFrame, path: str, batch_id: str) -> None:
         F.lit(batch_id).alias("batch_id"),
     )
     (
-        rows.repartitionByRange("year", "month", "day", "campaign_id", "event_id")
+        rows.hint("rebalance", "year", "month", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day", "batch_id")

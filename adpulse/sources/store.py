@@ -20,7 +20,9 @@ stay. Rollup merges rewrite only the date partitions they touch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +140,12 @@ class Warehouse:
 
     def init_tables(self) -> list[tuple[str, str, str]]:
         """Create every table that does not exist yet; returns (namespace, table, path)."""
+        for _, _, path, schema, parts in self._tables():
+            self._create(path, schema, parts)
+        return [(ns, name, path) for ns, name, path, _, _ in self._tables()]
+
+    def _tables(self) -> list[tuple[str, str, str, T.StructType, list[str]]]:
+        """(namespace, table, path, schema, partition columns) of every table."""
         tables = [
             ("raw", "events", self.events_path, EVENT_STORE, ["event_date", "load_id"]),
             ("raw", "rejected", self.rejected_path, REJECTED, ["load_id"]),
@@ -147,23 +155,22 @@ class Warehouse:
             tables.append(("transformed", name, self.rollup_path(name), schema, ["date"]))
         tables.append(("state", "partials", self.partials_path, PARTIALS, ["kind", "date", "load_id"]))
         tables.append(("marks", "extract", self.marks_path, MARKS, []))
-        for _, _, path, schema, parts in tables:
-            self._create(path, schema, parts)
-        return [(ns, name, path) for ns, name, path, _, _ in tables]
+        return tables
 
     def register_catalog(self, raw_db: str = "raw", reporting_db: str = "transformed") -> None:
         """Expose the tables in the session catalog under the two namespaces."""
         self.init_tables()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_db}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {reporting_db}")
-        for name, path in [("events", self.events_path), ("ingestion_log", self.log_path)]:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {raw_db}.{name} USING parquet LOCATION '{path}'")
-            self.spark.sql(f"MSCK REPAIR TABLE {raw_db}.{name}")
-        for name in ROLLUPS:
+        for namespace, name, path, schema, parts in self._tables():
+            database = {"raw": raw_db, "transformed": reporting_db}.get(namespace)
+            if not database:
+                continue
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {reporting_db}.{name} USING parquet LOCATION '{self.rollup_path(name)}'"
+                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
+                f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
             )
-            self.spark.sql(f"MSCK REPAIR TABLE {reporting_db}.{name}")
+            self.spark.catalog.recoverPartitions(f"{database}.{name}")
 
     # readers -----------------------------------------------------------------
     def events(self) -> DataFrame:
@@ -188,6 +195,9 @@ class Warehouse:
     def marks(self) -> DataFrame:
         return self.spark.read.schema(MARKS).parquet(self.marks_path)
 
+    def partials(self) -> DataFrame:
+        return self.spark.read.schema(PARTIALS).parquet(self.partials_path)
+
     def partial(self, kind: str, dates: list[dt.date]) -> DataFrame:
         """Partial rows of one kind and some dates, over all loads.
 
@@ -218,10 +228,8 @@ class Warehouse:
         """Store events under one load id, partitioned by UTC event date.
 
         Rewriting the same load id replaces that load's files only. Rows are
-        range-partitioned on (date, campaign, event id): tasks get balanced
-        shares even when one date or one campaign holds a large part of the
-        data, each file covers a narrow campaign range of one date, and
-        campaign filters can skip row groups.
+        gathered by date, and Spark splits a busy date over several tasks. Files
+        are sorted by campaign, so campaign filters can skip row groups.
         """
         rows = events
         for c in ["kafka_partition", "kafka_offset"]:
@@ -231,7 +239,7 @@ class Warehouse:
             rows = rows.withColumn("event_date", F.to_date("timestamp"))
         rows = rows.withColumn("load_id", F.lit(load_id)).select(*EVENT_STORE.fieldNames())
         (
-            rows.repartitionByRange("event_date", "campaign_id", "event_id")
+            rows.hint("rebalance", "event_date")
             .sortWithinPartitions("event_date", "campaign_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -252,7 +260,7 @@ class Warehouse:
             part = part.select(*PARTIALS.fieldNames())
             rows = part if rows is None else rows.unionByName(part)
         (
-            rows.repartition("kind", "date")
+            rows.hint("rebalance", "kind", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("kind", "date", "load_id")
@@ -299,13 +307,12 @@ class Warehouse:
             ev = ev.where(F.col("load_id") != F.lit(load_id))
         return ev.select("event_id")
 
-    def taken_ids(self, events: DataFrame, load_id: str | None, known_rows: int | None = None) -> DataFrame:
+    def taken_ids(self, events: DataFrame, load_id: str | None) -> DataFrame:
         """Ids of ``events`` that other loads have already stored.
 
-        The store's id column is probed with the batch's ids (broadcast when
-        their count allows), so the store is never shuffled for the check.
+        Only the store's id column is read.
         """
-        return present_in(self.stored_ids_except(load_id), events, ["event_id"], known_rows)
+        return present_in(self.stored_ids_except(load_id), events, ["event_id"])
 
     def logged_positions(self, records: DataFrame, load_id: str) -> DataFrame:
         """Topic positions of ``records`` that other loads have already logged."""
@@ -323,7 +330,7 @@ class Warehouse:
         """Replace a whole rollup table with ``rows``."""
         schema, _ = ROLLUPS[name]
         out = rows.withColumn("date", self._date_column(name, rows)).select(*schema.fieldNames())
-        out.repartition("date").write.mode("overwrite").partitionBy("date").parquet(self.rollup_path(name))
+        out.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(self.rollup_path(name))
 
     def adopt_rollup(self, name: str, rows: DataFrame) -> None:
         """Take over an existing rollup table (one row per key) as the stored state."""
@@ -340,20 +347,56 @@ class Warehouse:
         """
         schema, keys = ROLLUPS[name]
         fresh = fresh.withColumn("date", self._date_column(name, fresh)).select(*schema.fieldNames())
-        if dates is None:
-            dates = sorted(r[0] for r in fresh.select("date").distinct().collect())
-        if not dates:
-            return []
-        stored = self.spark.read.schema(schema).parquet(self.rollup_path(name)).where(F.col("date").isin(dates))
-        merged = merge_keyed(stored, fresh, keys)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if dates is None:
+                dates = sorted(r[0] for r in fresh.select("date").distinct().collect())
+            if not dates:
+                return []
+            stored = self.spark.read.schema(schema).parquet(self.rollup_path(name)).where(F.col("date").isin(dates))
+            merged = self.path("state", "merges", name, uuid.uuid4().hex)
+            merge_keyed(stored, fresh, keys).write.parquet(merged)
+        finally:
+            fresh.unpersist()
+        self._switch_to(name, merged)
+        self._files().delete(self._hadoop_path(merged), True)
+        return dates
+
+    def _switch_to(self, name: str, merged: str) -> None:
+        """Replace the dates of a rollup that a finished merge holds."""
+        schema, _ = ROLLUPS[name]
         (
-            merged.repartition("date")
+            self.spark.read.schema(schema).parquet(merged).hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.rollup_path(name))
         )
-        return dates
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._hadoop_path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def finish_merges(self) -> list[str]:
+        """Complete merges that a crash cut off; returns their rollups.
+
+        A merge is written beside the table before the table's partitions are
+        replaced, which first deletes the old ones. One that is complete but was not
+        switched to is switched to now and marked.
+        """
+        files, finished = self._files(), []
+        for name in ROLLUPS:
+            found = files.globStatus(self._hadoop_path(self.path("state", "merges", name, "*", "_SUCCESS")))
+            for status in found or []:
+                merged = status.getPath().getParent().toString()
+                mark = self._hadoop_path(f"{merged}/_SWITCHED")
+                if not files.exists(mark):
+                    self._switch_to(name, merged)
+                    files.create(mark).close()
+                    finished.append(name)
+        return finished
 
     def record_mark(self, low: dt.datetime, high: dt.datetime, rows: int, loaded_at: dt.datetime) -> None:
         mark = self.spark.createDataFrame([(low, high, rows, loaded_at)], MARKS)

@@ -7,6 +7,8 @@ one feed (``*.parquet``, or one table's file name in a shared folder), and
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse import schemas
@@ -19,6 +21,16 @@ def _reader(spark: SparkSession, schema, name_glob: str, max_files_per_trigger:
     return reader
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps as long as its checkpoint.
+
+    Batch numbers start at 0 for every checkpoint, so load ids carry this id: two
+    streams into one store never replace each other's loads, and a replayed batch
+    replaces its own.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def topic_record_stream(
     spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

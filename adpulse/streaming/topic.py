@@ -1,6 +1,6 @@
 """Consume topic records into the event store and the ingestion log.
 
-Each micro-batch is written under the load id ``topic-<batch id>``. A batch
+Each micro-batch is written under the load id ``topic-<stream id>-<batch id>``. A batch
 that is run again after a failure (Structured Streaming replays the last
 uncommitted batch from its checkpoint) compares only against other loads and
 rewrites its own partitions, and event ids without a payload id are fixed by
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import maintenance, messages, partials
 from adpulse.session import now_utc
 from adpulse.sources.store import Warehouse
-from adpulse.streaming.sources import topic_record_stream
+from adpulse.streaming.sources import stream_id, topic_record_stream
 
 
 def ingest_topic_batch(wh: Warehouse, records: DataFrame, as_of: dt.datetime, load_id: str) -> maintenance.LoadResult:
@@ -61,7 +61,7 @@ def run_topic_ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         as_of = now_utc()
-        result = ingest_topic_batch(wh, batch, as_of, f"topic-{batch_id:012d}")
+        result = ingest_topic_batch(wh, batch, as_of, f"topic-{stream_id(spark, checkpoint)}-{batch_id:012d}")
         if refresh:
             partials.fold(wh, result.dates, as_of, refresh)
 
