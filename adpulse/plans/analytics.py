@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import audit, ingest, reports, rollups
+from adpulse.operators import audiences, audit, bookings, ingest, reports, rollups
 from adpulse.session import now_utc, use_utc
 from adpulse.sources import tables
 
@@ -161,3 +161,31 @@ def stored_rollup_drift(spark: SparkSession, root: str) -> DataFrame:
 def stored_rollup_reconcile(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return audit.hourly_daily_reconcile(tables.stored_daily(spark, root), tables.stored_hourly(spark, root))
+
+
+def pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per campaign and date against its budget and flight."""
+    return bookings.campaign_pacing(daily_campaign_metrics(spark, root), tables.campaigns(spark, root))
+
+
+def statement_per_advertiser(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement per advertiser of record."""
+    return bookings.advertiser_statement(clean_events(spark, root), tables.campaigns(spark, root))
+
+
+def forecast_spend(
+    spark: SparkSession, root: str, first_date: date = date(2026, 3, 21), last_date: date = date(2026, 3, 30)
+) -> DataFrame:
+    """Expected spend of every booked campaign over the coming days."""
+    return bookings.spend_forecast(clean_events(spark, root), tables.campaigns(spark, root), first_date, last_date)
+
+
+def overlap_of_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that every two publishers share."""
+    return audiences.publisher_overlap(clean_events(spark, root))
+
+
+def credited_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Each click with the impression it is credited to."""
+    use_utc(spark)
+    return audiences.click_attribution(ingest.clean_events(tables.landing_events(spark, root, with_position=True), now_utc()))

@@ -408,3 +408,65 @@ SELECT coalesce(d.campaign_id, h.campaign_id) AS campaign_id, coalesce(d.date, h
        coalesce(d.impressions = h.hi AND d.clicks = h.hc AND d.total_spend = h.hs, false) AS consistent
 FROM campaign_metrics d FULL OUTER JOIN h ON d.campaign_id = h.campaign_id AND d.date = h.date
 """
+
+CAMPAIGN_PACING_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+daily AS (
+  SELECT campaign_id, CAST("timestamp" AS DATE) AS "date", sum(bid_price) AS spend FROM clean GROUP BY ALL
+),
+upto AS (
+  SELECT a.campaign_id, a."date", a.spend,
+         (SELECT sum(b.spend) FROM daily b WHERE b.campaign_id = a.campaign_id AND b."date" <= a."date") AS total
+  FROM daily a
+),
+days AS (
+  SELECT coalesce(u.campaign_id, c.campaign_id) AS campaign_id, u."date", c.advertiser_id, c.flight_start, c.flight_end,
+         c.campaign_id IS NOT NULL AS booked, coalesce(u.spend, 0) AS spend, coalesce(u.total, 0) AS total, c.budget,
+         date_diff('day', c.flight_start, c.flight_end) + 1 AS flight,
+         CAST(c.budget * 10000 AS HUGEINT) AS units,
+         greatest(0, least(date_diff('day', c.flight_start, u."date") + 1, date_diff('day', c.flight_start, c.flight_end) + 1)) AS elapsed
+  FROM upto u FULL JOIN campaigns c ON c.campaign_id = u.campaign_id
+)
+SELECT campaign_id, "date", advertiser_id, flight_start, flight_end,
+       CASE WHEN booked AND "date" IS NOT NULL
+            THEN "date" >= flight_start AND (flight_end IS NULL OR "date" <= flight_end) END AS in_flight,
+       CAST(spend AS DECIMAL(20,4)) AS spend, CAST(total AS DECIMAL(30,4)) AS cumulative_spend, budget,
+       CASE WHEN "date" IS NOT NULL AND flight > 0
+            THEN CAST((2 * units * elapsed + flight) // (2 * flight) / 10000.0 AS DECIMAL(20,4)) END AS planned_spend,
+       CAST(budget - total AS DECIMAL(30,4)) AS remaining_budget
+FROM days"""
+
+ADVERTISER_STATEMENT_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT c.advertiser_id, CAST(date_trunc('month', e."timestamp") AS DATE) AS "month",
+       count(DISTINCT e.campaign_id) AS campaigns,
+       count(*) FILTER (event_type = 'impression') AS impressions, count(*) FILTER (event_type = 'click') AS clicks,
+       CAST(sum(bid_price) AS DECIMAL(30,4)) AS total_spend,
+       CASE WHEN c.advertiser_id IS NOT NULL THEN CAST(coalesce(sum(bid_price) FILTER (
+         CAST(e."timestamp" AS DATE) < flight_start OR CAST(e."timestamp" AS DATE) > flight_end), 0) AS DECIMAL(30,4)) END
+         AS out_of_flight_spend,
+       CASE WHEN c.advertiser_id IS NOT NULL THEN CAST(coalesce(sum(bid_price) FILTER (
+         e.advertiser_id <> c.advertiser_id), 0) AS DECIMAL(30,4)) END AS other_advertiser_spend
+FROM clean e LEFT JOIN campaigns c ON c.campaign_id = e.campaign_id
+GROUP BY 1, 2"""
+
+PUBLISHER_OVERLAP_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+reached AS (SELECT DISTINCT publisher_id, device_id FROM clean),
+single AS (SELECT publisher_id, count(*) AS n FROM reached GROUP BY 1),
+shared AS (
+  SELECT a.publisher_id AS publisher_a, b.publisher_id AS publisher_b, count(*) AS n
+  FROM reached a JOIN reached b ON a.device_id = b.device_id AND a.publisher_id < b.publisher_id GROUP BY 1, 2
+)
+SELECT publisher_a, publisher_b, a.n AS devices_a, b.n AS devices_b, s.n AS shared_devices, a.n + b.n - s.n AS combined_devices
+FROM shared s JOIN single a ON a.publisher_id = publisher_a JOIN single b ON b.publisher_id = publisher_b"""
+
+# Ids that ingest supplies are open, so clicks and impressions are told apart by the rest.
+CLICK_ATTRIBUTION_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT k.event_id AS click_id, k.campaign_id, k.device_id, k."timestamp" AS clicked_at, NULL AS impression_id,
+       max(i."timestamp") AS impression_at, arg_min(i.publisher_id, (-epoch_us(i."timestamp"), i.publisher_id)) AS impression_publisher_id
+FROM (SELECT *, row_number() OVER () AS n FROM clean WHERE event_type = 'click') k
+LEFT JOIN clean i ON i.event_type = 'impression' AND i.campaign_id = k.campaign_id AND i.device_id = k.device_id
+  AND i."timestamp" <= k."timestamp"
+GROUP BY k.n, k.event_id, k.campaign_id, k.device_id, k."timestamp" """

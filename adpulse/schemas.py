@@ -27,6 +27,17 @@ EVENT_FIELDS = [
     "geo_region",
 ]
 
+# Bookings: one row per booked campaign.
+CAMPAIGNS = T.StructType(
+    [
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("advertiser_id", T.StringType()),
+        T.StructField("flight_start", T.DateType()),
+        T.StructField("flight_end", T.DateType()),
+        T.StructField("budget", SPEND),
+    ]
+)
+
 LANDING_EVENTS = T.StructType(
     [
         T.StructField("event_id", T.StringType()),

@@ -19,6 +19,7 @@ _DECLARED = {
     "campaign_metrics": schemas.DAILY_METRICS,
     "hourly_stats": schemas.HOURLY_STATS,
     "ctr_requests": schemas.CTR_REQUESTS,
+    "campaigns": schemas.CAMPAIGNS,
 }
 
 
@@ -59,5 +60,10 @@ def stored_hourly(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hourly_stats")
 
 
+def campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings: budget, flight dates and advertiser of record of each campaign."""
+    return read_table(spark, root, "campaigns")
+
+
 def ctr_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ctr_requests")

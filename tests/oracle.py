@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["ad_events", "event_messages", "manual_events", "campaign_metrics", "hourly_stats", "ctr_requests"]
+TABLES = ["ad_events", "event_messages", "manual_events", "campaign_metrics", "hourly_stats", "ctr_requests", "campaigns"]
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

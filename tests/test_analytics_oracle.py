@@ -33,6 +33,10 @@ CASES = [
     ("duplicates", analytics.duplicate_ids, sql.CONFLICTING_DUPLICATES_SQL, (), False),
     ("offsets", analytics.topic_offsets, sql.TOPIC_OFFSET_AUDIT_SQL, (), False),
     ("drift", analytics.stored_rollup_drift, sql.ROLLUP_DRIFT_SQL, (), False),
+    ("pacing", analytics.pacing, sql.CAMPAIGN_PACING_SQL, (), False),
+    ("statement", analytics.statement_per_advertiser, sql.ADVERTISER_STATEMENT_SQL, (), False),
+    ("overlap", analytics.overlap_of_publishers, sql.PUBLISHER_OVERLAP_SQL, (), False),
+    ("attribution", analytics.credited_clicks, sql.CLICK_ATTRIBUTION_SQL, ("click_id", "impression_id"), False),
     ("reconcile", analytics.stored_rollup_reconcile, sql.HOURLY_DAILY_RECONCILE_SQL, (), False),
 ]
 
