@@ -84,7 +84,9 @@ def dedupe_valid(valid_normalized: DataFrame) -> DataFrame:
     return first_copy_per_id(valid_normalized, key, with_copies=True)
 
 
-def clean_events(raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = False) -> DataFrame:
+def clean_events(
+    raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = False, where: Column | None = None
+) -> DataFrame:
     """The clean events of a landing frame, as the event store keeps them.
 
     ``as_of`` is the run time: it replaces a missing ``created_at``, so such a
@@ -93,6 +95,11 @@ def clean_events(raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = Fal
     frame has it (so a rerun or a retried task gives the same id), else drawn
     at random before any shuffle. New ids are given before deduplication, so
     one aggregate over one scan serves both kinds of rows.
+
+    ``where`` keeps only the clean events that satisfy it, and deduplicates only ids
+    that some valid row satisfying it has: the filter runs in the scan, yet a copy
+    that fails it can still win. It needs ``source_position``, as the ids are read
+    twice.
     """
     valid, _ = split_valid(raw)
     normalized = normalize(valid)
@@ -103,7 +110,12 @@ def clean_events(raw: DataFrame, as_of: datetime, keep_supplied_flag: bool = Fal
         new_id = F.expr("uuid()")
     # A missing id is replaced before grouping: a fresh id is a group of one.
     identified = normalized.withColumn("event_id", F.coalesce(F.col("event_id"), new_id))
+    if where is not None:
+        wanted = identified.where(where).select("event_id").distinct()
+        identified = identified.join(wanted, "event_id", "left_semi")
     events = first_copy_per_id(identified, [F.coalesce(F.col("created_at"), run_time)])
+    if where is not None:
+        events = events.where(where)
     cols = [F.col(c) for c in ["event_id"] + schemas.EVENT_FIELDS]
     if keep_supplied_flag:
         cols.append(F.col("created_at").isNotNull().alias("created_at_supplied"))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.functions.metrics import utc_date
 from adpulse.operators import audiences, audit, bookings, ingest, reports, rollups
 from adpulse.session import now_utc, use_utc
 from adpulse.sources import tables
@@ -28,6 +30,12 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest.clean_events(tables.landing_events(spark, root), now_utc())
 
 
+def events_where(spark: SparkSession, root: str, condition: Column) -> DataFrame:
+    """The clean events that satisfy a condition; only ids in question are deduplicated."""
+    use_utc(spark)
+    return ingest.clean_events(tables.landing_events(spark, root, with_position=True), now_utc(), where=condition)
+
+
 def daily_campaign_metrics(spark: SparkSession, root: str) -> DataFrame:
     return rollups.daily_metrics(clean_events(spark, root), now_utc())
 
@@ -102,23 +110,24 @@ def filtered_campaign_list(
     limit: int = 50,
     offset: int = 10,
 ) -> DataFrame:
-    return reports.campaign_list_filtered(clean_events(spark, root), start_date, end_date, content_type, limit, offset)
+    wanted = (F.col("content_type") == content_type) & utc_date(F.col("timestamp")).between(F.lit(start_date), F.lit(end_date))
+    return reports.campaign_list_filtered(events_where(spark, root, wanted), start_date, end_date, content_type, limit, offset)
 
 
 def compare_campaigns(
     spark: SparkSession, root: str, campaign_ids: list[str] | None = None, metric: str = "impressions"
 ) -> DataFrame:
     ids = list(DEFAULT_COMPARED if campaign_ids is None else campaign_ids)
-    daily = rollups.daily_metrics(clean_events(spark, root), now_utc())
+    daily = rollups.daily_metrics(events_where(spark, root, F.col("campaign_id").isin(ids)), now_utc())
     return reports.campaign_comparison(daily, ids, metric)
 
 
 def publishers_of_campaign(spark: SparkSession, root: str, campaign_id: str = DEFAULT_CAMPAIGN) -> DataFrame:
-    return reports.campaign_publishers(clean_events(spark, root), campaign_id)
+    return reports.campaign_publishers(events_where(spark, root, F.col("campaign_id") == campaign_id), campaign_id)
 
 
 def campaigns_of_advertiser(spark: SparkSession, root: str, advertiser_id: str = DEFAULT_ADVERTISER) -> DataFrame:
-    return reports.advertiser_campaigns(clean_events(spark, root), advertiser_id)
+    return reports.advertiser_campaigns(events_where(spark, root, F.col("advertiser_id") == advertiser_id), advertiser_id)
 
 
 def landing_feed_profile(spark: SparkSession, root: str) -> DataFrame:

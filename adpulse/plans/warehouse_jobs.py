@@ -155,9 +155,9 @@ def extract_window(
     """Clean events that arrived in (low, high], late ones included; events
     whose arrival time was not supplied are left out."""
     use_utc(spark)
-    events = ingest.clean_events(
-        tables.landing_events(spark, root, with_position=True), now_utc(), keep_supplied_flag=True
-    )
+    # A copy that arrived after the window never wins over one inside it.
+    arrived = tables.landing_events(spark, root, with_position=True).where(F.col("created_at") <= F.lit(high))
+    events = ingest.clean_events(arrived, now_utc(), keep_supplied_flag=True)
     kept = extract.arrival_window(events.where("created_at_supplied"), low, high)
     return ingest.with_event_date(kept.select(*schemas.CLEAN_EVENT_COLUMNS))
 
@@ -202,6 +202,34 @@ def archive_window(spark: SparkSession, root: str, store: str | None = None) ->
     return archive.read_archive(spark, path)
 
 
+def archive_every_day(spark: SparkSession, root: str, path: str) -> None:
+    """Archive all clean events with a supplied arrival time, one batch per day of arrival."""
+    use_utc(spark)
+    feed = tables.landing_events(spark, root, with_position=True)
+    events = ingest.clean_events(feed, now_utc(), keep_supplied_flag=True).where("created_at_supplied")
+    archive.archive_batch(events, path, F.date_format("created_at", "yyyyMMdd"))
+
+
+def restore_archive(wh: Warehouse, path: str) -> None:
+    """Fill the event table from an archive alone and rebuild the four rollups.
+
+    Restoring into a store that has the events already adds nothing.
+    """
+    events = archive.read_archive(wh.spark, path).select(*schemas.CLEAN_EVENT_COLUMNS)
+    maintenance.store_new_events(wh, events, _run_id("archive"))
+    maintenance.rebuild(wh, now_utc())
+
+
+def restore_from_archive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Archive the feed day by day, then rebuild a lost store from the archive; return
+    the restored event table."""
+    path = f"{new_warehouse(spark, 'archive')}/events"
+    archive_every_day(spark, root, path)
+    wh = open_warehouse(spark, "restored", store)
+    restore_archive(wh, path)
+    return wh.clean_events()
+
+
 def campaign_list_json(spark: SparkSession, root: str) -> DataFrame:
     """The stored campaign list as JSON lines (null fields kept), written to a
     folder and read back as (campaign_id, json)."""

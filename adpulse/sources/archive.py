@@ -11,7 +11,7 @@ files and leaves every other batch's files as they were.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,14 +28,15 @@ ARCHIVE = T.StructType(
 )
 
 
-def archive_batch(events: DataFrame, path: str, batch_id: str) -> None:
+def archive_batch(events: DataFrame, path: str, batch_id: str | Column) -> None:
+    """Write events under a batch id, or each under the id that a column gives it."""
     d = F.to_date("timestamp")
     rows = events.select(
         *schemas.CLEAN_EVENT_COLUMNS,
         F.year(d).alias("year"),
         F.month(d).alias("month"),
         F.dayofmonth(d).alias("day"),
-        F.lit(batch_id).alias("batch_id"),
+        (F.lit(batch_id) if isinstance(batch_id, str) else batch_id).alias("batch_id"),
     )
     (
         rows.hint("rebalance", "year", "month", "day")

@@ -106,6 +106,20 @@ def test_rerun_after_a_crash_while_merging(spark, sf0001, store, monkeypatch):
     assert reopened.finish_merges() == []
 
 
+def test_restore_from_the_archive_alone(spark, sf0001, store):
+    restored = warehouse_jobs.restore_from_archive(spark, sf0001, store)
+    supplied = tables.landing_events(spark, sf0001).where("created_at is not null and event_id is not null")
+    ids = supplied.select(F.lower("event_id").alias("event_id")).distinct()
+    kept = restored.join(ids, "event_id", "left_semi")
+    expected = warehouse_jobs.ingest_feed(spark, sf0001)
+    late = now_utc() - dt.timedelta(hours=6)
+    same_rows(kept, expected.where(F.col("created_at") < F.lit(late)).join(ids, "event_id", "left_semi"))
+    before = restored.count()
+    assert warehouse_jobs.restore_from_archive(spark, sf0001, store).count() == before
+    rollup = Warehouse(spark, store).rollup("hourly_stats")
+    assert rollup.agg(F.sum("clicks")).first()[0] == restored.where("event_type = 'click'").count()
+
+
 def test_tables_and_catalog_of_an_empty_store(spark, sf0001, store):
     listed = {(r.namespace, r.table_name): r for r in warehouse_jobs.init_warehouse(spark, sf0001, store).collect()}
     assert {"event_id", "event_date", "load_id"} <= set(listed["raw", "events"].columns.split(", "))
