@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.word_bpe import text_groups
+from adpulse.llm.text_arrays import text_groups
 
 #: Labelled documents of one language that a model learns from at most.
 TRAINING_DOCS = 5_000

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.text_arrays import span_hashes, text_chunks, word_spans
-from adpulse.llm.word_bpe import Encoder, WordBpe, text_groups
+from adpulse.llm.word_bpe import Encoder, WordBpe
 
 WINDOW = 2048
 SEPARATOR = 1
@@ -163,14 +163,12 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
         doc_ids, texts, ids, tokens = [], [], [], 0
         for batch in batches:
-            first = 0
-            for group in text_groups(batch.column(1).to_pylist()):
-                encoded = [i + end for i in encoder.encode(group)]
-                doc_ids.append(batch.column(0).slice(first, len(group)))
-                texts.append(batch.column(1).slice(first, len(group)))
+            for first, data, offsets in text_chunks(batch.column(1)):
+                encoded = [i + end for i in encoder.encode_chunk(data, offsets)]
+                doc_ids.append(batch.column(0).slice(first, len(encoded)))
+                texts.append(batch.column(1).slice(first, len(encoded)))
                 ids += encoded
                 tokens += sum(map(len, encoded)) // 4
-                first += len(group)
                 if tokens >= SHARD_TOKENS:
                     sequences += yield from close(doc_ids, texts, ids)
                     doc_ids, texts, ids, tokens = [], [], [], 0

@@ -135,3 +135,16 @@ def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.nd
         whole, _ = windows(words[bounds[i] : bounds[i + 1]], np.array([0, counts[i]]), int(counts[i]))
         sets[i] = mix(whole + np.uint64(counts[i]))
     return sets
+
+
+def text_groups(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Successive groups of texts of about `chars` characters, or one longer text."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text or "") > chars:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or "")
+    if group:
+        yield group

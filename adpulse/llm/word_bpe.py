@@ -7,7 +7,7 @@ each distinct word of a batch is encoded once.
 
 Frequent pieces are looked up in a compiled lexicon; unseen ones are merged exactly:
 short ones together as a matrix, long ones with a queue, so a word of a million
-characters takes n log n steps.
+characters takes n log n steps. Texts stay arrays of bytes throughout.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from adpulse.llm.text_arrays import span_hashes, text_chunks, word_spans
 from adpulse.llm.word_lexicon import Lexicon, compile_lexicon
 
 #: Frequent words of the corpus that are compiled; the rest are merged when they occur.
@@ -37,14 +38,26 @@ LEXICON_WORDS = 50_000
 
 #: White space as Unicode defines it, which is what the vocabulary's normaliser splits at.
 _SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
-#: Characters that str.split() treats as white space, but Unicode doesn't.
-_SEPARATORS = re.compile("[\\x1c-\\x1f]")
 
 #: Up to this letter, every Unicode version has the same classes and lower-case forms.
 LAST_LATIN = "\u024f"
 
 MATRIX_SYMBOLS = 48
-NO_RANK = np.iinfo(np.int64).max
+
+#: Marks that may close a word and are then a piece of their own.
+CLOSING_MARKS = ".,;:!?"
+
+#: Bytes that don't occur in words of ASCII and Latin-1 letters (whose second byte
+#: follows 0xC3; the signs for times and divided by are no letters).
+ODD = np.ones(256, bool)
+ODD[[*range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)]] = False
+ODD[[0x97, 0xB7]] = True
+
+#: Lower case of the bytes of such words.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LOWER[0x80:0x9F] += 32
+NO_RANK = np.iinfo(np.int32).max
 
 
 def byte_letters() -> list[str]:
@@ -86,44 +99,47 @@ class WordBpe:
         made = np.array([vocabulary[a + b] for a, b in merges])
         order = np.argsort(pairs, kind="stable")
         order = order[np.concatenate([[True], np.diff(pairs[order]) != 0])]
-        self.pairs, self.ranks, self.made = pairs[order], order, made[order]
+        self.pairs, self.ranks, self.made = pairs[order], order.astype(np.int32), made[order].astype(np.int32)
         self._rank_of = None
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Row of each pair in the merge table, or -1."""
-        key = left * self.width + right
+        key = left.astype(np.int64) * self.width + right
         row = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((self.pairs[row] == key) & (left >= 0) & (right >= 0), row, -1)
 
-    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
-        """Packed ids of pieces of up to MATRIX_SYMBOLS bytes: all do their next merge together."""
-        lengths = np.array([len(p) for p in pieces])
-        width = int(lengths.max())
-        ids = np.full((len(pieces), width + 1), -1, np.int64)
-        filled = np.arange(width + 1) < lengths[:, None]
-        ids[filled] = self.symbols[np.frombuffer(b"".join(pieces), np.uint8)]
-        rows = np.arange(len(pieces))
-        ids[rows, lengths - 1] = self.last_symbols[[p[-1] for p in pieces]]
+    def merge_together(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids one after the other, their number) of short pieces of a text.
+
+        Each piece is a row of a matrix, and all do their next merge together.
+        """
+        width, rows = int(lengths.max()), np.arange(len(lengths))
+        column = np.arange(width + 1)
+        filled = column < lengths[:, None]
+        ids = np.where(filled, self.symbols[text[np.minimum(starts[:, None] + column, len(text) - 1)]], -1).astype(np.int32)
+        ids[rows, lengths - 1] = self.last_symbols[text[starts + lengths - 1]]
         found = self._look_up(ids[:, :-1], ids[:, 1:])
-        rank = np.where(found >= 0, self.ranks[found], NO_RANK)
-        made = self.made[found]
+        rank, made = np.where(found >= 0, self.ranks[found], NO_RANK), self.made[found]
         out, active = ids.copy(), rows
-        column = np.arange(width + 1)
         while len(active):
+            row = np.arange(len(active))
             at = rank.argmin(axis=1)
-            can = rank[np.arange(len(active)), at] < NO_RANK
-            out[active[~can], : width + 1] = ids[~can]
-            active, ids, rank, made, at = active[can], ids[can], rank[can], made[can], at[can]
+            can = rank[row, at] < NO_RANK
+            if not can.all():
+                out[active[~can]] = ids[~can]
+                active, ids, rank, made, at = active[can], ids[can], rank[can], made[can], at[can]
+                row = row[: len(active)]
             if not len(active):
                 break
-            row = np.arange(len(active))
             merged = made[row, at]
-            source = np.minimum(column + (column > at[:, None]), width)
-            ids = np.take_along_axis(ids, source, axis=1)
-            ids[:, width] = -1
+            # What stands right of the merged pair moves one place to the left.
+            moved = column[:-1] > at[:, None]
+            ids[:, :-1] = np.where(moved, ids[:, 1:], ids[:, :-1])
+            ids[:, -1] = -1
             ids[row, at] = merged
-            rank, made = (np.take_along_axis(x, np.minimum(source[:, :-1], width - 1), axis=1) for x in (rank, made))
-            rank[:, width - 1] = NO_RANK
+            for pairs, end in ((rank, NO_RANK), (made, 0)):
+                pairs[:, :-1] = np.where(moved[:, :-1], pairs[:, 1:], pairs[:, :-1])
+                pairs[:, -1] = end
             for place in (at - 1, at):
                 ok = (place >= 0) & (place < width)
                 r, p = row[ok], place[ok]
@@ -131,8 +147,7 @@ class WordBpe:
                 rank[r, p] = np.where(found >= 0, self.ranks[found], NO_RANK)
                 made[r, p] = self.made[found]
         real = out >= 0
-        packed, ends = pack(out[real]), np.cumsum(4 * real.sum(axis=1)).tolist()
-        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return out[real], real.sum(axis=1)
 
     def merge_long(self, piece: bytes) -> bytes:
         """Packed ids of one piece of any length: the lowest-ranked merge comes from a queue."""
@@ -168,45 +183,63 @@ class WordBpe:
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each piece, by exact merging."""
-        out: list = [None] * len(pieces)
-        by_length: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if len(piece) > MATRIX_SYMBOLS:
-                out[i] = self.merge_long(piece)
-            else:
-                by_length.setdefault(-(-len(piece) // 6), []).append(i)
-        for group in by_length.values():
-            for start in range(0, len(group), 20_000):
-                part = group[start : start + 20_000]
-                for i, ids in zip(part, self.merge_short([pieces[i] for i in part]), strict=True):
-                    out[i] = ids
-        return out
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        ids, sizes = self.merge_spans(text, np.cumsum(lengths) - lengths, lengths)
+        packed, ends = pack(ids), (4 * np.cumsum(sizes)).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def merge_spans(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids one after the other, their number) of pieces of a text, by exact merging."""
+        sizes, order, found = np.zeros(len(starts), np.int64), [], []
+        for low, high in ((1, 6), (7, 9), (10, 12), (13, 16), (17, 24), (25, MATRIX_SYMBOLS)):
+            group = np.flatnonzero((lengths >= low) & (lengths <= high))
+            for part in np.split(group, range(20_000, len(group), 20_000)):
+                if len(part):
+                    ids, sizes[part] = self.merge_together(text, starts[part], lengths[part])
+                    order.append(part)
+                    found.append(ids)
+        for i in np.flatnonzero(lengths > MATRIX_SYMBOLS).tolist():
+            found.append(np.frombuffer(self.merge_long(text[starts[i] : starts[i] + lengths[i]].tobytes()), "<u4"))
+            sizes[i] = len(found[-1])
+            order.append([i])
+        if not found:
+            return np.zeros(0, np.uint32), sizes
+        order = np.concatenate(order)
+        at = np.empty(len(sizes), np.int64)
+        at[order] = np.cumsum(sizes[order]) - sizes[order]
+        return spans(np.concatenate(found).astype(np.uint32), at, sizes), sizes
+
+
+def spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The spans of an array, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
 class Encoder:
-    """Encodes texts; remembers up to `memory` distinct words between batches."""
+    """Encodes texts; remembers about `memory` distinct words between chunks.
+
+    Words are told apart by a 64-bit hash. Those of Latin-1 letters, with a closing
+    mark or without, are split and merged as arrays; the others one by one.
+    """
 
-    def __init__(self, bpe: WordBpe, lexicon: Lexicon | None = None, memory: int = 300_000):
+    def __init__(self, bpe: WordBpe, lexicon: Lexicon | None = None, memory: int = 600_000):
         self.bpe, self.lexicon, self.memory = bpe, lexicon, memory
-        self.known: dict[str, bytes] = {}
         self.rules: Tokenizer | None = None
         self.find = regex.compile(bpe.pattern).findall
         self.special = re.compile("(" + "|".join(map(re.escape, bpe.special)) + ")") if bpe.special else None
+        self.marks = np.full(256, -1)
+        for mark in CLOSING_MARKS.encode():
+            self.marks[mark] = bpe.last_symbols[mark]
+        self.forget()
 
-    def words(self, text: str) -> list[str]:
-        """The parts of a text between white space."""
-        if _SEPARATORS.search(text):
-            return [w for w in _SPACE.split(text) if w]
-        return text.split()
+    def forget(self) -> None:
+        self.words, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def pieces(self, word: str) -> list[bytes | int]:
         """What of a word merges on its own; special tokens are ids already."""
-        low = word.lower()
-        if max(low) <= LAST_LATIN:
-            if low.isalpha():
-                return [low.encode()]
-            if low[-1] in ".,;:!?" and low[:-1].isalpha():
-                return [low[:-1].encode(), low[-1:].encode()]
         if self.special and "<|" in word and self.special.search(word):
             parts = self.special.split(word)
             return [x for part in parts if part for x in ([self.bpe.special[part]] if part in self.bpe.special else self.pieces(part))]
@@ -222,31 +255,93 @@ class Encoder:
         split = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(word))
         return [bytes(map(self.bpe.letter_bytes.__getitem__, piece)) for piece, _ in split]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words and remember their packed ids."""
-        if len(self.known) + len(words) > self.memory:
-            self.known.clear()
-        split = {word: self.pieces(word) for word in words}
-        pieces = list({p for parts in split.values() for p in parts if isinstance(p, bytes)})
-        numbers = self.lexicon.numbers(pieces) if self.lexicon else np.full(len(pieces), -1)
-        ids: dict = {p: self.lexicon.ids_of(n) for p, n in zip(pieces, numbers.tolist(), strict=True) if n >= 0}
-        unseen = [p for p in pieces if p not in ids]
-        ids.update(zip(unseen, self.bpe.merge(unseen), strict=True))
-        ids.update({i: pack([i]) for i in self.bpe.special.values()})
-        for word, parts in split.items():
-            self.known[word] = ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts))
+    def merge_spans(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, their number) of pieces, from the lexicon or merged."""
+        if not self.lexicon or not len(starts):
+            return self.bpe.merge_spans(text, starts, lengths)
+        number = self.lexicon.walk(text, starts, lengths)
+        unseen = number < 0
+        merged, merged_sizes = self.bpe.merge_spans(text, starts[unseen], lengths[unseen])
+        at, sizes = np.empty(len(starts), np.int64), np.empty(len(starts), np.int64)
+        held, held_at, sizes[~unseen] = self.lexicon.ids_at(number[~unseen])
+        sizes[unseen] = merged_sizes
+        at[~unseen] = held_at
+        at[unseen] = len(held) + np.cumsum(merged_sizes) - merged_sizes
+        return spans(np.concatenate([held, merged]), at, sizes), sizes
+
+    def learn_plain(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, their number) of words of Latin-1 letters with at most one closing mark."""
+        mark = np.where(lengths > 1, self.marks[text[starts + lengths - 1]], -1)
+        marked = mark >= 0
+        text, cores = LOWER[text], lengths - marked
+        _, first, which = np.unique(span_hashes(text, starts, starts + cores), return_index=True, return_inverse=True)
+        ids, sizes = self.merge_spans(text, starts[first], cores[first])
+        at, core_sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        # Every word takes one id more than its letters; the place stays empty without a mark.
+        whole = np.full(int(core_sizes.sum()) + len(starts), -1, np.int64)
+        ends = np.cumsum(core_sizes + 1) - 1
+        letters = np.ones(len(whole), bool)
+        letters[ends] = False
+        whole[letters] = spans(ids, at, core_sizes)
+        whole[ends] = mark
+        return whole[whole >= 0].astype(np.uint32), core_sizes + marked
+
+    def learn_others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, their number) of words of any kind."""
+        split = [[p for part in _SPACE.split(word) if part for p in self.pieces(part)] for word in words]
+        pieces = list({p for parts in split for p in parts if isinstance(p, bytes)})
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        ids, sizes = self.merge_spans(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths, lengths)
+        packed, ends = pack(ids), (4 * np.cumsum(sizes)).tolist()
+        known: dict = {p: packed[a:b] for p, a, b in zip(pieces, [0, *ends], ends, strict=False)}
+        known.update({i: pack([i]) for i in self.bpe.special.values()})
+        found = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+
+    def learn(self, words: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the ids of new words: their hashes, and where one of each stands."""
+        lengths = ends - starts
+        text, at = spans(data, starts, lengths), np.cumsum(lengths) - lengths
+        odd = ODD[text]
+        last = at + lengths - 1
+        odd[last[(lengths > 1) & (self.marks[text[last]] >= 0)]] = False
+        plain = ~np.logical_or.reduceat(odd, at)
+        ids, sizes = (self.learn_plain(text, at[plain], lengths[plain]) if plain.any() else (self.ids[:0], self.sizes[:0]))
+        others = [text[a : a + n].tobytes().decode() for a, n in zip(at[~plain], lengths[~plain], strict=True)]
+        more, more_sizes = self.learn_others(others) if others else (self.ids[:0], self.sizes[:0])
+        new_sizes = np.concatenate([sizes, more_sizes])
+        new_starts = len(self.ids) + np.cumsum(new_sizes) - new_sizes
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        place = np.searchsorted(self.words, words[order])
+        by_hash = np.argsort(words[order], kind="stable")
+        insert = lambda old, new: np.insert(old, place[by_hash], new[by_hash])
+        self.starts, self.sizes = insert(self.starts, new_starts), insert(self.sizes, new_sizes)
+        self.words = insert(self.words, words[order])
+        self.ids = np.concatenate([self.ids, ids, more])
+
+    def encode_chunk(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Packed ids of each text of a chunk."""
+        starts, ends, bounds = word_spans(data, offsets)
+        if len(self.words) > self.memory:
+            self.forget()
+        words, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        row = np.searchsorted(self.words, words)
+        new = np.ones(len(words), bool)
+        inside = row < len(self.words)
+        new[inside] = self.words[row[inside]] != words[inside]
+        if new.any():
+            self.learn(words[new], data, starts[first[new]], ends[first[new]])
+            row = np.searchsorted(self.words, words)
+        row = row[which]
+        sizes = self.sizes[row]
+        packed = pack(spans(self.ids, self.starts[row], sizes))
+        cuts = (4 * np.concatenate([[0], np.cumsum(sizes)])[bounds]).tolist()
+        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [self.words(text) if text else [] for text in texts]
-        fresh = set().union(*split)
-        if not fresh <= self.known.keys():
-            fresh -= self.known.keys()
-            if len(self.known) + len(fresh) > self.memory:
-                self.known.clear()
-                fresh = set().union(*split)
-            self.learn(fresh)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        """Packed ids of each text; null counts as empty."""
+        chunks = text_chunks(pa.array(texts, pa.string()))
+        return [ids for _, data, offsets in chunks for ids in self.encode_chunk(data, offsets)]
 
 
 class Decoder:
@@ -259,19 +354,6 @@ class Decoder:
         return " ".join(self.tokens[np.frombuffer(ids, "<u4")])
 
 
-def text_groups(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
-    """Successive groups of texts of about `chars` characters, or one longer text."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text or "") > chars:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text or "")
-    if group:
-        yield group
-
-
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
     """The most frequent words of all texts, at most `most`.
 
@@ -318,11 +400,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXI
     def encode(batches):
         encoder = Encoder(shared.value, Lexicon(SparkFiles.get(name)))
         for batch in batches:
-            first = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
-                ids = pa.array(encoder.encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], ["doc_id", "ids"])
-                first += len(texts)
+            for first, data, offsets in text_chunks(batch.column(1)):
+                ids = pa.array(encoder.encode_chunk(data, offsets), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")

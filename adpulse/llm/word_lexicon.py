@@ -80,21 +80,20 @@ class Lexicon:
         self.ids = data[at[-1] :]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Number of each word in the lexicon, -1 if it isn't there.
-
-        All words walk the automaton together, one byte a step.
-        """
-        number = np.zeros(len(words), np.int64)
-        if not len(self.keys) or not words:
+        """Number of each word in the lexicon, -1 if it isn't there."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        return self.walk(np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths, lengths)
+
+    def walk(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Numbers of the words at `starts`: all walk the automaton together, one byte a step."""
+        number = np.zeros(len(starts), np.int64)
+        if not len(self.keys):
             return number - 1
-        lengths = np.array([len(w) for w in words])
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
-        state = np.full(len(words), self.root, np.int64)
+        state = np.full(len(starts), self.root, np.int64)
         alive, step = np.flatnonzero(lengths > 0), 0
         number[lengths == 0] = -1
         while len(alive):
-            key = state[alive] * 256 + text[starts[alive] + step]
+            key = state[alive] * 256 + text[starts[alive] + step].astype(np.int64)
             edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             found = self.keys[edge] == key
             number[alive[~found]] = -1
@@ -111,3 +110,7 @@ class Lexicon:
     def ids_of(self, number: int) -> bytes:
         """Packed ids of the word with this number."""
         return self.ids[self.bounds[number] : self.bounds[number + 1]].tobytes()
+
+    def ids_at(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(all ids of the lexicon, start, number of ids) of the words with these numbers."""
+        return self.ids.view("<u4"), self.bounds[numbers] // 4, (self.bounds[numbers + 1] - self.bounds[numbers]) // 4

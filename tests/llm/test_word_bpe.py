@@ -49,7 +49,7 @@ def test_ids_and_text_equal_the_library(library, odd_texts):
 def test_queue_and_matrix_merge_alike():
     bpe, rng = WordBpe(VOCABULARY), random.Random(4)
     pieces = ["".join(rng.choice("abcetinoaaa") for _ in range(rng.randint(1, 40))).encode() for _ in range(800)]
-    assert bpe.merge_short(pieces) == [bpe.merge_long(p) for p in pieces]
+    assert bpe.merge(pieces) == [bpe.merge_long(p) for p in pieces]
 
 
 def test_lexicon_finds_its_words_only(tmp_path):
