@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language_id, line_dedup, near_dedup, one_bit_search, retrieval_packing, robust_rules, rule_ensemble, sharding, word_bpe
+from adpulse.llm import (
+    language_id,
+    line_dedup,
+    near_dedup,
+    one_bit_search,
+    retrieval_packing,
+    robust_rules,
+    rule_ensemble,
+    sharding,
+    word_bpe,
+)
 
 SHARDS = 16
 GOOD_SCORE = 0.3

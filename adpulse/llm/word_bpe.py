@@ -19,7 +19,6 @@ import re
 import tempfile
 import unicodedata
 import uuid
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

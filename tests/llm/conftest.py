@@ -19,7 +19,9 @@ def documents(spark):
 
 
 #: Made up for the tests: texts that are odd in every way that tables may be.
-ODD_TEXTS = [None, "", " \t\n", "word", "four words only here", "word", "\n\nline\n\n", "x" * 60_000, "ab " * 30_000, "é日本 😀 Ünï", "\x00\x1c "]
+ODD_TEXTS = [
+    None, "", " \t\n", "word", "four words only here", "word", "\n\nline\n\n",
+    "x" * 60_000, "ab " * 30_000, "é日本 😀 Ünï", "\x00\x1c "]
 
 
 @pytest.fixture

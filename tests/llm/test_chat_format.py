@@ -23,7 +23,10 @@ def test_round_trip_with_control_strings_in_texts_and_roles(spark):
 
 
 def test_turn_order(spark):
-    talks = {1: "system user assistant", 2: "user assistant user", 3: "assistant user", 4: "user assistant user assistant", 5: "user user assistant"}
+    talks = {
+        1: "system user assistant", 2: "user assistant user", 3: "assistant user",
+        4: "user assistant user assistant", 5: "user user assistant",
+    }
     turns = [(c, i, role, "hi") for c, roles in talks.items() for i, role in enumerate(roles.split())]
     rows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert {r.conv_id: r.well_ordered for r in rows} == {1: True, 2: False, 3: False, 4: True, 5: False}
