@@ -46,17 +46,29 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
 
+    def entries(self, word: str) -> list[str]:
+        """The word itself if it is known, else the longest known n-gram that ends at each
+        place of it. N-grams are taken from the word between two spaces."""
+        if word in self.words:
+            return [word]
+        framed, grams, found = f" {word} ", self.grams, []
+        for end in range(2, len(framed) + 1):
+            for start in range(max(0, end - LONGEST_GRAM), end):
+                if (gram := framed[start:end]) in grams:
+                    found.append(f"{gram}\n")
+                    break
+        return found
+
+    def table(self) -> tuple[dict[str, int], np.ndarray]:
+        """Row of every entry, and the scores by row. N-grams end with a newline there."""
+        rows = {entry: i for i, entry in enumerate([*self.words, *(f"{gram}\n" for gram in self.grams)])}
+        scores = [*self.words.values(), *(score / len(gram) for gram, score in self.grams.items())]
+        return rows, np.array(scores).reshape(len(rows), len(self.languages))
+
     def word_scores(self, word: str) -> np.ndarray:
         """Log-likelihood of a lower-case word of letters in each language."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        framed, total = f" {word} ", np.zeros(len(self.languages))
-        for i in range(1, len(framed)):
-            for size in range(min(LONGEST_GRAM, i + 1), 0, -1):
-                if (found := self.grams.get(framed[i + 1 - size : i + 1])) is not None:
-                    total += found / size
-                    break
-        return total
+        rows, scores = self.table()
+        return scores[[rows[entry] for entry in self.entries(word)]].sum(axis=0)
 
 
 def _log_shares(rows: list, languages: tuple[str, ...]) -> dict[str, np.ndarray]:
@@ -117,20 +129,29 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.entry_rows, self.entry_scores = model.table()
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((MEMORY + 1, len(model.languages) + 1))
 
     def learn(self, words: set[str]) -> None:
-        """Remember each word's scores and, in the last column, its letters."""
+        """Remember each word's scores and, in the last column, its runs of letters."""
         if len(self.rows) + len(words) > len(self.scores):
             self.rows.clear()
             self.scores = np.zeros((max(MEMORY, len(words)) + 1, self.scores.shape[1]))
-        for word in words:
-            row = self.rows[word] = len(self.rows)
-            self.scores[row] = 0
-            for letters in _LETTERS.findall(word.lower()):
-                self.scores[row, :-1] += self.model.word_scores(letters)
-                self.scores[row, -1] += len(letters)
+        first, entries, counts, letters = len(self.rows), [], [], []
+        row_of, entries_of, before = self.entry_rows.__getitem__, self.model.entries, 0
+        for row, word in enumerate(words, first):
+            self.rows[word] = row
+            runs = _LETTERS.findall(word.lower())
+            for run in runs:
+                entries.extend(map(row_of, entries_of(run)))
+            counts.append(len(entries) - before)
+            before = len(entries)
+            letters.append(len(runs))
+        new, ends = self.scores[first : len(self.rows)], np.cumsum(counts)
+        sums = np.vstack([np.zeros(self.entry_scores.shape[1]), np.cumsum(self.entry_scores[entries], axis=0)])
+        new[:, :-1] = sums[ends] - sums[ends - counts]
+        new[:, -1] = letters
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
