@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = (
             both.join(lowest, "node").where(F.col("component") > F.col("node"))
             .select(F.col("component").alias("node"), F.col("low").alias("component"))
-        ).distinct()
+        )
         lowest = large.groupBy("node").agg(F.min("component").alias("low"))
         small = large.join(lowest, "node")
         links = (

@@ -35,8 +35,10 @@ BITS = 4
 SLACK = 5
 #: Ids that are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
-#: Documents of a bucket that are compared with as many others at a time.
-BLOCK_DOCS = 128
+#: Documents of a bucket that are compared with as many others at a time, and the
+#: shingles that they may have together. Larger blocks are copied to fewer tasks.
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 1_000_000
 
 _SEEDS = np.random.default_rng(128).integers(1, 2**32 - 1, (2, PERMUTATIONS), dtype=np.uint32)
 _SEEDS[1] |= 1
@@ -215,14 +217,17 @@ def links_in_blocks(met: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": ids.take(pa.array(lowest[joined])), "b": ids.take(pa.array(joined))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sized = met.join(met.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks")), "band")
+    sets = shingles_of(met.select("doc_id"), docs)
+    weighed = met.join(sets.select("doc_id", (F.octet_length("shingles") / 8).alias("size")), "doc_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    sized = met.join(weighed.groupBy("band").agg(blocks.alias("blocks")), "band")
     own, other = F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"), F.col("other")
     dealt = (
         sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("band", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "doc_id")
     )
     return (
-        dealt.join(shingles_of(met.select("doc_id"), docs), "doc_id")
+        dealt.join(sets, "doc_id")
         .groupBy("band", "i", "j").applyInArrow(link, f"a {kind}, b {kind}").distinct()
     )
 
@@ -268,7 +273,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     outside = placed.where(F.col("group") != F.col("hub_group")).select("band").distinct()
     mixed = placed.join(outside, "band", "left_semi").select("band", "doc_id")
     mixed = mixed.join(mixed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 2"), "band", "left_semi")
-    links = links.union(links_in_blocks(mixed.checkpoint(), docs, percent))
+    # The groups found so far stand for their links: one for each document.
+    links = groups.union(links_in_blocks(mixed.checkpoint(), docs, percent)).toDF("a", "b")
 
     component = connected_components(links).toDF("first", "component")
     member = signed.select("doc_id", "n_shingles", "set_id").join(first, "set_id", "left").join(component, "first", "left")
