@@ -1,13 +1,12 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document's set of word shingles is summarised by PERMUTATIONS minima. Bands
-of ROWS_PER_BAND minima give the candidates: documents that agree in a whole band
-meet. Of every minimum only the low BITS bits are kept, packed into longs; the
+of a few minima give the candidates: documents that agree in a whole band meet. Of every minimum only the low BITS bits are kept, packed into longs; the
 bits in which two signatures agree, corrected for agreement by chance, estimate
 the similarity, and pairs far below the threshold are dropped. The rest are
-compared on their full shingle sets, so every reported link is exact. A pair at a
-similarity of 0.85 fails to meet in any band, or is dropped by its estimate, less
-than once in a million times.
+compared on their full shingle sets, so every reported link is exact. Bands are so
+short that a pair right at the threshold fails to meet in any band, or is dropped by
+its estimate, less than once in a million times.
 
 Large groups don't make all their pairs. Documents with equal shingle sets are one
 node from the start. In every band bucket each document is first compared with one
@@ -29,7 +28,8 @@ from adpulse.llm.text_arrays import mix, shingle_sets, span_hashes, text_chunks,
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-ROWS_PER_BAND = 5
+#: Share of the pairs right at the threshold that may fail to meet in any band.
+MISSED = 1e-6
 BITS = 4
 #: Standard errors that an estimate may lie below the threshold.
 SLACK = 5
@@ -70,12 +70,18 @@ def pack(low: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(low << (np.arange(per_long, dtype=np.uint64) * np.uint64(BITS)), axis=2)
 
 
-def band_keys(low: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of minima."""
-    bands = PERMUTATIONS // ROWS_PER_BAND
-    rows = low[:, : bands * ROWS_PER_BAND].astype(np.uint64).reshape(len(low), bands, ROWS_PER_BAND)
+def rows_per_band(threshold: float) -> int:
+    """Minima in a band: as many as let no more than MISSED of the pairs at `threshold` escape."""
+    fitting = [n for n in range(1, PERMUTATIONS + 1) if (1 - threshold**n) ** (PERMUTATIONS // n) <= MISSED]
+    return max(fitting, default=1)
+
+
+def band_keys(low: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each band of `size` minima."""
+    bands = PERMUTATIONS // size
+    rows = low[:, : bands * size].astype(np.uint64).reshape(len(low), bands, size)
     keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(low), 1))
-    for i in range(ROWS_PER_BAND):
+    for i in range(size):
         keys = mix(keys + rows[:, :, i])
     return keys
 
@@ -85,7 +91,7 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), flat)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, band_size: int) -> DataFrame:
     """doc_id, n_shingles, and for non-empty sets set_id (two longs), bits and bands."""
 
     def sign(batches):
@@ -99,7 +105,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 at = np.full(len(sets), -1)
                 at[full] = np.arange(len(full))
                 rows = pa.array(at, mask=at < 0)
-                columns += [_lists(np.ascontiguousarray(x)).take(rows) for x in (set_id, pack(low), band_keys(low))]
+                columns += [_lists(np.ascontiguousarray(x)).take(rows) for x in (set_id, pack(low), band_keys(low, band_size))]
             else:
                 columns += [pa.nulls(len(sets), pa.list_(pa.int64()))] * 3
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bits", "bands"])
@@ -244,7 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     with nothing and kept. An empty table gives an empty result; columns other than
     doc_id and text are ignored.
     """
-    signed = signatures(docs).checkpoint()
+    signed = signatures(docs, rows_per_band(percent / 100)).checkpoint()
     first = signed.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("doc_id").alias("first"))
     first = first.where(F.col("first").isNotNull()).checkpoint()
     nodes = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -16,6 +16,8 @@ from adpulse.session import shared_root
 
 #: A text whose likeliest language is less probable than this is in no language we know.
 SURE_OF_LANGUAGE = 0.5
+#: Documents that share this percentage of their word shingles are copies of each other.
+NEAR_COPY_PERCENT = 80
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -59,6 +59,12 @@ def test_large_group_of_borderline_copies(documents):
     assert got == brute_force(dict(enumerate(texts)))
 
 
+def test_bands_miss_hardly_any_pair_at_the_threshold():
+    for percent in (80, 85):
+        size = near_dedup.rows_per_band(percent / 100)
+        assert (1 - (percent / 100) ** size) ** (near_dedup.PERMUTATIONS // size) <= 1e-6
+
+
 def test_estimate_is_close_to_the_true_similarity(spark):
     rng = np.random.default_rng(1)
     common, a, b = (np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (800, 100, 100))
