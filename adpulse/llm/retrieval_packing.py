@@ -6,26 +6,34 @@ by BM25 over an inverted index, so that a sequence holds texts on one subject in
 of chance neighbours. When no neighbour fits, the next one is cut to fill the window
 exactly, and its rest stays available. Only the last sequence of a shard has padding.
 
-The index is sharded: each shard indexes and packs SHARD_TOKENS tokens of whole
-documents, as they lie in the input, so nothing is shuffled and a task's memory is
-bounded. How rare a word is, and how long documents are, is counted over the whole
-corpus first.
+The index is sharded: each shard indexes and packs about SHARD_TOKENS tokens of whole
+documents, so a task's memory is bounded. Before that, one shuffle brings documents on
+the same subject together from all over the corpus, in the order of a subject tree. How
+rare a word is, and how long documents are, is counted over the whole corpus first.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.subject_tree import SIZE, SubjectTree, sketches
 from adpulse.llm.text_arrays import span_hashes, text_chunks, word_spans
 from adpulse.llm.word_bpe import Encoder, WordBpe
 
 WINDOW = 2048
 SEPARATOR = 1
 SHARD_TOKENS = 1 << 21
+#: Text of a task, about one shard; in a corpus of more than MOST_TASKS times that, tasks hold several.
+TASK_BYTES = 1 << 22
+MOST_TASKS = 10_000
+#: Documents from which the subject tree is learnt.
+SAMPLE_DOCS = 1 << 16
 
 #: Words are counted and indexed by the low bits of their hash.
 TERMS = 1 << 18
@@ -34,37 +42,86 @@ QUERY_TERMS = 32
 K1, B = 1.2, 0.75
 
 
-def term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, occurrences) of every distinct term of each text of a chunk."""
+class Corpus(NamedTuple):
+    """Weight of every term by its rarity among all documents, and the size of the corpus."""
+
+    rarity: np.ndarray
+    mean_words: float
+    rows: int
+    text_bytes: int
+
+
+def word_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, term) of every word of a chunk."""
     starts, ends, bounds = word_spans(data, offsets)
     terms = (span_hashes(data, starts, ends, fold=True) % np.uint64(TERMS)).astype(np.int64)
-    keys, counts = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * TERMS + terms, return_counts=True)
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), terms
+
+
+def term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, term, occurrences) of every distinct term of each text of a chunk."""
+    texts, terms = word_terms(data, offsets)
+    keys, counts = np.unique(texts * TERMS + terms, return_counts=True)
     return keys // TERMS, keys % TERMS, counts
 
 
-def corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """Weight of every term by its rarity among all documents, and the mean words of a document.
+def corpus_statistics(docs: DataFrame) -> Corpus:
+    """Count terms, words, documents and bytes.
 
     Tasks return one sum for each term, so what reaches the driver is bounded by TERMS.
     """
 
     def count(batches):
-        found, words, rows = np.zeros(TERMS + 2, np.int64), 0, 0
+        found = np.zeros(TERMS + 3, np.int64)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
                 _, terms, counts = term_counts(data, offsets)
                 found[:TERMS] += np.bincount(terms, minlength=TERMS)
-                words, rows = words + int(counts.sum()), rows + len(offsets) - 1
-        found[TERMS:] = words, rows
+                found[TERMS:] += int(counts.sum()), len(offsets) - 1, len(data)
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["term", "n"])
 
     sums = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    found = np.zeros(TERMS + 2, np.int64)
+    found = np.zeros(TERMS + 3, np.int64)
     found[sums.column("term").to_numpy()] = sums.column("n").to_numpy()
-    words, rows = int(found[TERMS]), int(found[TERMS + 1])
+    words, rows, text_bytes = found[TERMS:].tolist()
     rarity = np.log(1 + (rows - found[:TERMS] + 0.5) / (found[:TERMS] + 0.5))
-    return rarity.astype(np.float32), max(1.0, words / max(1, rows))
+    return Corpus(rarity.astype(np.float32), max(1.0, words / max(1, rows)), rows, text_bytes)
+
+
+def by_subject(docs: DataFrame, corpus: Corpus) -> DataFrame:
+    """doc_id and text of all rows, dealt out and sorted so that related documents are close."""
+    context = docs.sparkSession.sparkContext
+    rarity = context.broadcast(corpus.rarity)
+
+    def sketch(batches):
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch.column(0)):
+                texts, terms = word_terms(data, offsets)
+                rows = sketches(texts, terms, rarity.value, len(offsets) - 1).astype(np.float16)
+                words = np.bincount(texts, minlength=len(rows))
+                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(words)], ["sketch", "words"])
+
+    some = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(1, corpus.rows)), seed=1)
+    found = some.mapInArrow(sketch, "sketch binary, words long").toArrow()
+    sample = np.frombuffer(b"".join(found.column("sketch").to_pylist()), np.float16).reshape(-1, SIZE)
+    tree = context.broadcast(SubjectTree(sample, found.column("words").to_numpy()))
+
+    def place(batches):
+        for batch in batches:
+            for first, data, offsets in text_chunks(batch.column("text")):
+                part = batch.slice(first, len(offsets) - 1)
+                rows = sketches(*word_terms(data, offsets), rarity.value, len(part))
+                places = tree.value.places(rows, part.column("chance").to_numpy())
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(places)], ["doc_id", "text", "place"])
+
+    # The chance comes from the row itself, so that a task that runs again sends it to the same place.
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    tasks = min(MOST_TASKS, corpus.text_bytes // TASK_BYTES + 1)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    placed = docs.select("doc_id", "text", chance.alias("chance")).mapInArrow(place, f"doc_id {kind}, text string, place double")
+    dealt = placed.repartitionById(tasks, F.floor(F.col("place") * tasks).cast("int"))
+    return dealt.sortWithinPartitions("place").select("doc_id", "text")
 
 
 class Index:
@@ -142,7 +199,8 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     empty result; columns other than doc_id and text are ignored.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((WordBpe(vocabulary), *corpus_statistics(docs)))
+    corpus = corpus_statistics(docs)
+    shared = context.broadcast((WordBpe(vocabulary), corpus.rarity, corpus.mean_words))
     end = SEPARATOR.to_bytes(4, "little")
 
     def pack(batches):
@@ -176,6 +234,6 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield from close(doc_ids, texts, ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return by_subject(docs, corpus).mapInArrow(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

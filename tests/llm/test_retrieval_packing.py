@@ -6,9 +6,12 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.llm.retrieval_packing import SEPARATOR, WINDOW, pack_documents
+from adpulse.llm.subject_tree import SIZE, SubjectTree
 from adpulse.llm.word_bpe import Encoder, WordBpe
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,15 +42,28 @@ def test_every_token_lies_in_one_piece(documents, odd_texts):
     assert len({r.doc_id for r in rows}) == len(texts)
 
 
-def test_neighbours_share_a_subject(documents):
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_neighbours_share_a_subject(documents, partitions):
     rng = random.Random(1)
     subjects = [[f"{a}{b}" for b in "abcdefghij"] for a in ("ka", "lo", "mi", "nu")]
     texts = [" ".join(rng.choice(subjects[i % 4]) for _ in range(150)) for i in range(80)]
-    rows = pack_documents(documents(texts).coalesce(1), VOCABULARY).collect()
+    rows = pack_documents(documents(texts).repartition(partitions), VOCABULARY).collect()
     together = [{r.doc_id % 4 for r in pieces} for pieces in pieces_by(rows, "sequence_id").values()]
     assert sum(len(s) == 1 for s in together) > len(together) / 2
 
 
+def test_subjects_lie_together_and_many_copies_spread():
+    rng = np.random.default_rng(1)
+    subject = np.concatenate([np.repeat(np.arange(8), 100), np.full(800, 8)])
+    noise = 0.02 * rng.normal(size=(len(subject), SIZE)) * (subject < 8)[:, None]
+    rows = (np.eye(9, SIZE)[subject] + noise).astype(np.float32)
+    order = rng.permutation(len(rows))
+    subject, rows = subject[order], rows[order]
+    places = SubjectTree(rows, np.full(len(rows), 100)).places(rows, rng.random(len(rows)))
+    assert all(np.ptp(places[subject == s]) < 0.07 for s in range(8))
+    assert np.histogram(places, 16, (0, 1))[0].max() < 150
+
+
 def test_repeated_rows_and_empty_table(documents):
     docs = documents([(1, "a b"), (1, "a b"), (None, None)])
     rows = pack_documents(docs, VOCABULARY).collect()
