@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (
+    exact_dedup,
     language_id,
     line_dedup,
     near_dedup,
@@ -101,3 +102,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every vector whose id is divisible by 100."""
     return one_bit_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text but for white space."""
+    return exact_dedup.mark_copies(table(spark, folder, "documents"))
