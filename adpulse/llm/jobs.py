@@ -17,6 +17,7 @@ from adpulse.llm import (
     robust_rules,
     rule_ensemble,
     sharding,
+    source_divergence,
     word_bpe,
 )
 
@@ -107,3 +108,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all with the same text but for white space."""
     return exact_dedup.mark_copies(table(spark, folder, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set them apart."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
