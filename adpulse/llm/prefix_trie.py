@@ -32,13 +32,17 @@ _PIECE = 1000
 _ROW_BITS = 33
 
 
-def running(rows: DataFrame, by: list[str], order: list[str], **totals: tuple) -> DataFrame:
-    """rows with running totals within `by`, in a unique order.
+def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """rows with `range`, the task that has them when all are sorted in a unique order."""
+    return rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
 
-    `totals` names each new column and gives its function (F.sum or F.bit_xor) and column.
-    The sorted rows are cut into ranges, so a group may span many tasks.
+
+def running(placed: DataFrame, by: list[str], order: list[str], **totals: tuple) -> DataFrame:
+    """Rows of _in_ranges(..., *by, *order) with running totals within `by`.
+
+    `totals` names each new column and gives its function (F.sum or F.bit_xor) and column. A
+    group may span many ranges: each adds up its own rows, and then those of the ranges before.
     """
-    placed = rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()).checkpoint()
     here = Window.partitionBy(*by, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = placed.groupBy(*by, "range").agg(*[f(c).alias(n) for n, (f, c) in totals.items()]).select(
@@ -46,7 +50,7 @@ def running(rows: DataFrame, by: list[str], order: list[str], **totals: tuple) -
     )
     local = placed.select("*", *[f(c).over(here).alias(n) for n, (f, c) in totals.items()])
     return local.join(ranges, [*by, "range"]).select(
-        *rows.columns, *[_COMBINED[f](F.col(n), F.col(f"before_{n}")).alias(n) for n, (f, _) in totals.items()]
+        *placed.columns, *[_COMBINED[f](F.col(n), F.col(f"before_{n}")).alias(n) for n, (f, _) in totals.items()]
     )
 
 
@@ -57,22 +61,28 @@ def _look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     return asking.join(answers, [key, "group"], "left").drop("group")
 
 
-def _prefixes(turns: DataFrame, tokens: Column) -> DataFrame:
-    """conv_id, depth, prefix, parent and tokens of every turn; `prefix` names the turns up to it.
-
-    A prefix's name is the xor of two 64-bit hashes of its turns, each taken with its place.
-    """
+def _hashed_turns(turns: DataFrame, tokens: Column) -> DataFrame:
+    """conv_id, turn, tokens and two hashes of what was said."""
     said = [F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))]
-    rows = turns.where("conv_id IS NOT NULL").select(
+    return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.xxhash64(*said).alias("a"), F.xxhash64(F.lit(1), *said).alias("b"),
         F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"), F.monotonically_increasing_id().alias("tie"), F.lit(1).alias("one"),
-    )
-    placed = running(rows, ["conv_id"], ["turn", "a", "b", "tie"], depth=(F.sum, "one"))
-    hashed = placed.select("conv_id", "depth", "tokens", F.xxhash64("depth", "a").alias("a"), F.xxhash64("depth", "b").alias("b"))
+    ).checkpoint()
+
+
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """conv_id, depth, prefix, parent and tokens of every hashed turn; `prefix` names the turns up to it.
+
+    A prefix's name is the xor of two 64-bit hashes of its turns, each taken with its place.
+    """
+    order = ["turn", "a", "b", "tie"]
+    placed = running(_in_ranges(turns, "conv_id", *order), ["conv_id"], order, depth=(F.sum, "one"))
+    hashed = placed.select("conv_id", "range", "depth", "tokens", F.xxhash64("depth", "a").alias("a"), F.xxhash64("depth", "b").alias("b"))
     upto = running(hashed, ["conv_id"], ["depth"], x=(F.bit_xor, "a"), y=(F.bit_xor, "b"))
     name = lambda depth, x, y: F.when(depth > 0, F.concat_ws("/", depth, x, y)).otherwise("root")
     d, x, y = F.col("depth"), F.col("x"), F.col("y")
-    return upto.select("conv_id", "depth", "tokens", name(d, x, y).alias("prefix"), name(d - 1, x.bitwiseXOR(F.col("a")), y.bitwiseXOR(F.col("b"))).alias("parent"))
+    above = name(d - 1, x.bitwiseXOR(F.col("a")), y.bitwiseXOR(F.col("b")))
+    return upto.select("conv_id", "depth", "tokens", name(d, x, y).alias("prefix"), above.alias("parent")).checkpoint()
 
 
 def _nodes(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -122,10 +132,13 @@ def _ranked(arcs: DataFrame) -> DataFrame:
     schema = StructType([*arcs.schema.fields]).add("head", "long").add("distance", "long").add("last", "boolean")
     pieces = arcs.groupBy(F.shiftright("arc", _ROW_BITS + 1)).applyInArrow(_join_arcs, schema).checkpoint()
     reach = pieces.where("last").select("head", F.col("next").alias("goal"), (F.col("distance") + 1).alias("length")).checkpoint()
-    while reach.where("goal IS NOT NULL").limit(1).count():
-        further = reach.select(F.col("head").alias("goal"), F.col("goal").alias("next_goal"), F.col("length").alias("more"))
-        going = reach.where("goal IS NOT NULL").join(further, "goal").select("head", F.col("next_goal").alias("goal"), (F.col("length") + F.col("more")).alias("length"))
-        reach = going.unionByName(reach.where("goal IS NULL")).checkpoint()
+    for _ in range(reach.count().bit_length()):
+        further = reach.select(F.col("head").alias("at"), F.col("goal").alias("next_goal"), F.col("length").alias("more"))
+        # A piece that has reached the end asks for a number that no piece has, its own for each.
+        asking = reach.withColumn("at", F.coalesce("goal", -1 - F.col("head")))
+        reach = asking.join(further, "at", "left").select(
+            "head", F.col("next_goal").alias("goal"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length")
+        ).checkpoint()
     return pieces.join(reach.select("head", "length"), "head").withColumn("position", F.col("distance") - F.col("length")).select(*arcs.columns, "position")
 
 
@@ -141,7 +154,7 @@ def _subtrees(nodes: DataFrame) -> DataFrame:
             F.lit(0).cast("long").alias("leaf"), F.lit(0).cast("long").alias("saved"),
         ),
     )).alias("a")).select("id", "a.*")
-    summed = running(_ranked(walk), [], ["position"], leaves=(F.sum, "leaf"), savings=(F.sum, "saved"))
+    summed = running(_in_ranges(_ranked(walk).checkpoint(), "position"), [], ["position"], leaves=(F.sum, "leaf"), savings=(F.sum, "saved"))
     enters = F.col("arc") % 2 == 0
     within = lambda total, own: F.sum(F.when(enters, F.col(own) - F.col(total)).otherwise(F.col(total)))
     return summed.groupBy("id").agg(within("leaves", "leaf").alias("n_leaves"), within("savings", "saved").alias("saved_tokens"))
@@ -169,10 +182,8 @@ def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"prefix": [prefix], "ends_sha256": [digest.hexdigest()]})
 
 
-def _ends(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
+def _end_digests(ends: DataFrame) -> DataFrame:
     """prefix and ends_sha256 of the nodes at which conversations end."""
-    last = prefixes.groupBy("conv_id").agg(F.max_by("prefix", "depth").alias("prefix"))
-    ends = conversations.join(last, "conv_id", "left").select("conv_id", F.coalesce("prefix", F.lit("root")).alias("prefix"))
     pieces = ends.repartitionByRange("prefix", "conv_id").sortWithinPartitions("prefix", "conv_id").mapInArrow(_id_pieces, "prefix string, first long, ids string")
     return pieces.repartition("prefix").sortWithinPartitions("prefix", "first").mapInArrow(_id_digests, "prefix string, ends_sha256 string")
 
@@ -190,14 +201,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, tokens
     n_leaves and saved_tokens of the node with all below it, ends_sha256 (digest of the sorted,
     comma-joined ids of conversations that end here). The root has depth 0.
     """
-    turns = turns.select("conv_id", "turn", "role", "text", F.octet_length("text").alias("size") if tokens is None else tokens.alias("size"))
-    ids = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id"))
-    ids = ids.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-    prefixes = _prefixes(turns, F.col("size")).checkpoint()
-    nodes = _nodes(prefixes, ids)
+    said = _hashed_turns(turns, F.octet_length("text") if tokens is None else tokens)
+    prefixes = _prefixes(said)
+    ids = said.select("conv_id")
+    if conversations is not None:
+        ids = ids.union(conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long")))
+    last = prefixes.groupBy("conv_id").agg(F.max_by("prefix", "depth").alias("prefix"))
+    ends = ids.distinct().join(last, "conv_id", "left").select("conv_id", F.coalesce("prefix", F.lit("root")).alias("prefix")).checkpoint()
+    nodes = _nodes(prefixes, ends)
     related = _with_relatives(nodes).checkpoint()
-    ends = nodes.select("id", "prefix").join(_ends(prefixes, ids), "prefix").drop("prefix")
-    return related.join(_subtrees(related), "id").join(ends, "id", "left").select(
+    digests = nodes.select("id", "prefix").join(_end_digests(ends), "prefix").drop("prefix")
+    return related.join(_subtrees(related), "id").join(digests, "id", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
     )
