@@ -1,7 +1,8 @@
 """Keeping the event store and the rollups current.
 
 ``ingest_landing`` validates, defaults and deduplicates a landing batch
-against everything already stored and appends the new events.
+against everything already stored and appends the new events. Of the copies of
+one event the earliest stays, whichever load brings it (``store_earliest``).
 Every load also records small partial aggregates (``operators.partials``);
 ``refresh_after_load`` folds the partials of the dates a batch touched and
 merges the result, so an event of any lateness is counted and batch size or
@@ -19,8 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse import schemas
 from adpulse.operators import ingest, partials, rollups
-from adpulse.sources.store import Warehouse
+from adpulse.sources.store import EVENT_STORE, Warehouse
 
 DAILY_AND_HOURLY = ("campaign_metrics", "hourly_stats")
 ALL_ROLLUPS = ("campaign_metrics", "hourly_stats", "publisher_metrics", "advertiser_summary")
@@ -53,6 +55,73 @@ def store_new_events(wh: Warehouse, events: DataFrame, load_id: str) -> None:
     store_events(wh, new_events(wh, events, load_id), load_id)
 
 
+#: Which copy of an event stays: the smallest, nulls first. Only topic records have a position,
+#: so of two copies that arrived together the one from elsewhere stays.
+_PREFERENCE = ["created_at", "kafka_partition", "kafka_offset", *schemas.EVENT_FIELDS]
+
+
+def earliest_copies(wh: Warehouse, events: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame | None]:
+    """(events to store, stored events that they replace) of a load with one row per id.
+
+    Ids and arrival times of the store are read first; whole events only of ids whose stored
+    copy did not arrive earlier. Copies that a crashed run left beside a better one are
+    replaced as well, so running it again mends the store. What follows from the store is
+    checkpointed: both results are written to it, which drops cached reads of it.
+    """
+    for c in ("kafka_partition", "kafka_offset"):
+        if c not in events.columns:
+            events = events.withColumn(c, F.lit(None).cast(EVENT_STORE[c].dataType))
+    stored = wh.events(rerun=load_id)
+    arrivals = events.select("event_id", F.col("created_at").alias("arrives"))
+    known = stored.select("event_id", "created_at").join(arrivals, "event_id").groupBy("event_id").agg(
+        F.max(F.col("created_at") >= F.col("arrives")).alias("contested")
+    ).checkpoint()
+    kept, contested = events.join(known, "event_id", "left_anti"), known.where("contested").select("event_id")
+    if contested.isEmpty():
+        return _with_replaced_later(wh, events, kept, load_id), None
+    copies = stored.join(contested, "event_id", "left_semi")
+    rivals = events.join(contested, "event_id", "left_semi").withColumn("load_id", F.lit(None).cast("string"))
+    # A stored copy wins a tie, so that a rerun replaces nothing.
+    rank = F.struct(*_PREFERENCE, F.col("load_id").isNull().alias("new"), "load_id").alias("rank")
+    best = copies.select("event_id", rank).unionByName(rivals.select("event_id", rank)).groupBy("event_id").agg(
+        F.min("rank").getField("load_id").alias("best_load")
+    ).checkpoint()
+    kept = kept.unionByName(events.join(best.where("best_load IS NULL"), "event_id", "left_semi"))
+    lost = copies.join(best, "event_id").where(~F.col("load_id").eqNullSafe(F.col("best_load"))).select(*copies.columns)
+    return _with_replaced_later(wh, events, kept, load_id), lost.checkpoint()
+
+
+def _with_replaced_later(wh: Warehouse, events: DataFrame, kept: DataFrame, load_id: str) -> DataFrame:
+    """``kept`` and the events of this load that later loads have replaced.
+
+    Those loads count them off, so a rerun must store them again.
+    """
+    gone = wh.replaced()
+    if gone is None:
+        return kept
+    later = gone.where((F.col("stored_by") == F.lit(load_id)) & (F.col("load_id") != F.lit(load_id))).select("event_id")
+    return kept.join(later, "event_id", "left_anti").unionByName(events.join(later, "event_id", "left_semi"))
+
+
+def store_in_place(wh: Warehouse, kept: DataFrame, lost: DataFrame | None, load_id: str) -> list[dt.date]:
+    """Write both results of ``earliest_copies``; returns the event dates of what was replaced."""
+    wh.write_events(kept, load_id)
+    dates = []
+    if lost is not None:
+        wh.write_replaced(lost, load_id)
+        dates = event_dates(lost)
+    partials.record(wh, load_id)
+    return dates
+
+
+def store_earliest(wh: Warehouse, events: DataFrame, load_id: str) -> list[dt.date]:
+    """Store the events that are the earliest copy of their id so far, in place of later ones.
+
+    Returns the event dates of what was replaced.
+    """
+    return store_in_place(wh, *earliest_copies(wh, events, load_id), load_id)
+
+
 def ingest_landing(
     wh: Warehouse, raw: DataFrame, as_of: dt.datetime, load_id: str, with_dates: bool = False
 ) -> LoadResult:
@@ -68,7 +137,7 @@ def ingest_landing(
     clean = ingest.with_event_date(ingest.clean_events(raw, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dates = event_dates(clean) if with_dates else []
-        store_new_events(wh, clean, load_id)
+        replaced = store_earliest(wh, clean, load_id)
     finally:
         clean.unpersist()
     rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
@@ -76,7 +145,7 @@ def ingest_landing(
         wh.write_rejected(rejected, load_id)
     finally:
         rejected.unpersist()
-    return LoadResult(load_id, dates)
+    return LoadResult(load_id, sorted({*dates, *replaced}))
 
 
 def rollup_frames(events: DataFrame, as_of: dt.datetime, names: tuple[str, ...]) -> dict[str, DataFrame]:

@@ -9,6 +9,8 @@ additive measures sum, the distinct counts are counted over the union of the
 per-load sets, so the result equals a recomputation from every stored event
 whatever the order, size or rerun of the loads.
 
+An event that a load replaced counts there once less, in every sum and set.
+
 The cost of a refresh follows the batch and the partials of the dates it
 touches, not the size of those days' events: a late event for an old date
 reads that date's partials, which are a small fraction of its events.
@@ -23,29 +25,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.functions.metrics import count_when, ctr, exact_mean, is_click, is_ctv_impression, is_impression
-from adpulse.sources.store import Warehouse
+from adpulse.functions.metrics import ctr, exact_mean, is_click, is_ctv_impression, is_impression
+from adpulse.sources.store import ROLLUPS, Warehouse
 
 
 def _additive(events: DataFrame, keys: list) -> DataFrame:
+    counted = lambda condition: F.sum(F.when(condition, F.col("sign")).otherwise(0))
     return events.groupBy(*keys).agg(
-        count_when(is_impression()).alias("impressions"),
-        count_when(is_click()).alias("clicks"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("bid_price").cast(schemas.SPEND).alias("spend"),
-        count_when(is_ctv_impression()).alias("ctv_impressions"),
+        counted(is_impression()).alias("impressions"),
+        counted(is_click()).alias("clicks"),
+        F.sum("sign").alias("events"),
+        F.sum(F.when(F.col("sign") > 0, F.col("bid_price")).otherwise(-F.col("bid_price"))).cast(schemas.SPEND).alias("spend"),
+        counted(is_ctv_impression()).alias("ctv_impressions"),
     )
 
 
+def _members(events: DataFrame, *columns: str) -> DataFrame:
+    """Sets of members with the events behind each."""
+    return events.groupBy(*columns).agg(F.sum("sign").alias("events"))
+
+
 def record(wh: Warehouse, load_id: str) -> None:
-    """Record the partials of the events stored under ``load_id``.
+    """Record the partials of the events that ``load_id`` stored and replaced.
 
-    Reads only that load's partitions of the event store; rewriting the same
-    load id replaces its partials.
+    Reads only that load's partitions; rewriting the same load id replaces its
+    partials.
     """
+    events, gone = wh.load_events(load_id).withColumn("sign", F.lit(1)), wh.replaced()
+    if gone is not None:
+        gone = gone.where(F.col("load_id") == F.lit(load_id)).withColumn("sign", F.lit(-1))
+        events = events.unionByName(gone.select(*events.columns))
     events = (
-        wh.load_events(load_id)
-        .select(
+        events.select(
+            "sign",
             "campaign_id",
             "advertiser_id",
             "publisher_id",
@@ -64,8 +76,8 @@ def record(wh: Warehouse, load_id: str) -> None:
             "hourly": _additive(events, ["campaign_id", "hour", "date"]),
             "publisher": _additive(events, ["campaign_id", "publisher_id", "date"]),
             "advertiser": _additive(events, ["advertiser_id", "date"]),
-            "device_days": events.select("campaign_id", "date", "device_id").distinct(),
-            "advertiser_campaigns": events.select("advertiser_id", "date", "campaign_id").distinct(),
+            "device_days": _members(events, "campaign_id", "date", "device_id"),
+            "advertiser_campaigns": _members(events, "advertiser_id", "date", "campaign_id"),
         }
         wh.write_partials(frames, load_id)
     finally:
@@ -94,15 +106,21 @@ def _summed(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) ->
     )
 
 
+def _current(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) -> DataFrame:
+    """Sums of the keys that still have events."""
+    return _summed(wh, name, keys, dates).where("events > 0")
+
+
 def _distinct_count(wh: Warehouse, name: str, keys: list[str], member: str, dates: list[dt.date], alias: str):
     members = wh.partial(name, dates)
-    return members.groupBy(*keys).agg(F.count_distinct(member).alias(alias))
+    left = members.groupBy(*keys, member).agg(F.sum("events").alias("events")).where("events > 0")
+    return left.groupBy(*keys).agg(F.count(member).alias(alias))
 
 
 def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -> DataFrame:
     """Rollup rows of ``dates`` for one rollup table, folded from partials."""
     if name == "campaign_metrics":
-        sums = _summed(wh, "daily", ["campaign_id", "date"], dates)
+        sums = _current(wh, "daily", ["campaign_id", "date"], dates)
         devices = _distinct_count(wh, "device_days", ["campaign_id", "date"], "device_id", dates, "unique_devices")
         rows = sums.join(devices, ["campaign_id", "date"], "left")
         return rows.select(
@@ -118,10 +136,10 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
             F.lit(as_of).cast("timestamp").alias("updated_at"),
         )
     if name == "hourly_stats":
-        sums = _summed(wh, "hourly", ["campaign_id", "hour"], dates)
+        sums = _current(wh, "hourly", ["campaign_id", "hour"], dates)
         return sums.select("campaign_id", "hour", "impressions", "clicks", "spend")
     if name == "publisher_metrics":
-        sums = _summed(wh, "publisher", ["campaign_id", "publisher_id", "date"], dates)
+        sums = _current(wh, "publisher", ["campaign_id", "publisher_id", "date"], dates)
         return sums.select(
             "campaign_id",
             "publisher_id",
@@ -132,7 +150,7 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
             "spend",
         )
     if name == "advertiser_summary":
-        sums = _summed(wh, "advertiser", ["advertiser_id", "date"], dates)
+        sums = _current(wh, "advertiser", ["advertiser_id", "date"], dates)
         campaigns = _distinct_count(
             wh, "advertiser_campaigns", ["advertiser_id", "date"], "campaign_id", dates, "total_campaigns"
         )
@@ -149,9 +167,22 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
     raise ValueError(f"unknown rollup {name}")
 
 
+_SUMS = {
+    "campaign_metrics": "daily", "hourly_stats": "hourly", "publisher_metrics": "publisher", "advertiser_summary": "advertiser",
+}
+
+
+def emptied(wh: Warehouse, name: str, dates: list[dt.date]) -> DataFrame | None:
+    """Keys of one rollup that had events on those dates and have lost them all."""
+    if wh.replaced() is None:
+        return None
+    keys = ROLLUPS[name][1]
+    return _summed(wh, _SUMS[name], keys, dates).where("events = 0").select(*keys)
+
+
 def fold(wh: Warehouse, dates: list[dt.date], as_of: dt.datetime, names: tuple[str, ...]) -> None:
     """Merge the folded rows of ``dates`` into the named rollup tables."""
     if not dates:
         return
     for name in names:
-        wh.merge_rollup(name, folded(wh, name, dates, as_of), dates)
+        wh.merge_rollup(name, folded(wh, name, dates, as_of), dates, emptied(wh, name, dates))

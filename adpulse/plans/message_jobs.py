@@ -1,6 +1,6 @@
 """Jobs over the message topic and manual submissions.
 
-The topic jobs consume the records file of a data folder as a stream (every
+The topic jobs consume the records table of a data folder as a stream (every
 record available, then stop) into a fresh warehouse, and return what was
 stored: events with their record positions, the ingestion log, or rollups.
 """
@@ -18,10 +18,9 @@ from adpulse.plans.warehouse_jobs import open_warehouse
 from adpulse.session import now_utc, use_utc
 from adpulse.sources import tables
 from adpulse.sources.store import Warehouse
+from adpulse.streaming.sources import table_files
 from adpulse.streaming.topic import run_topic_ingest
 
-TOPIC_FILE = "event_messages.parquet"
-
 STORED_TOPIC_EVENT_COLUMNS = schemas.CLEAN_EVENT_COLUMNS + messages.POSITION
 LOG_COLUMNS = schemas.INGESTION_LOG.fieldNames()
 
@@ -29,7 +28,7 @@ LOG_COLUMNS = schemas.INGESTION_LOG.fieldNames()
 def consume_topic(spark: SparkSession, root: str, refresh: tuple[str, ...] = ()) -> Warehouse:
     """Stream every topic record of the folder into a new warehouse."""
     wh = open_warehouse(spark, "topic")
-    run_topic_ingest(spark, wh, root, wh.path("_checkpoints", "topic"), name_glob=TOPIC_FILE, refresh=refresh)
+    run_topic_ingest(spark, wh, table_files(root, "event_messages"), wh.path("_checkpoints", "topic"), refresh=refresh)
     return wh
 
 

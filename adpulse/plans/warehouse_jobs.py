@@ -35,7 +35,6 @@ def open_warehouse(spark: SparkSession, name: str, store: str | None = None) ->
     wh = Warehouse(spark, store or new_warehouse(spark, name))
     wh.init_tables()
     if store:
-        wh.finish_merges()
         partials.record_missing(wh)
     return wh
 

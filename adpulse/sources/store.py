@@ -3,24 +3,27 @@
 Layout under one root folder::
 
     raw/events/event_date=D/load_id=L/     clean events (all sources)
+    raw/replaced/load_id=L/                 stored events that a better copy in load L replaced
     raw/rejected/load_id=L/                 rejected landing rows with reasons
     raw/ingestion_log/load_id=L/            one audit row per consumed record
-    transformed/campaign_metrics/date=D/    daily rollup
-    transformed/hourly_stats/date=D/        hourly rollup (date of the hour)
-    transformed/publisher_metrics/date=D/   publisher daily rollup
-    transformed/advertiser_summary/date=D/  advertiser daily rollup
+    transformed/campaign_metrics/           daily rollup
+    transformed/hourly_stats/               hourly rollup (date of the hour)
+    transformed/publisher_metrics/          publisher daily rollup
+    transformed/advertiser_summary/         advertiser daily rollup
+    state/adopted/                          rollup rows as they were taken over
     marks/extract/                          high marks of loaded extract windows
 
-Every write is a dynamic partition overwrite. A writer names its load (a
+Loads are written by dynamic partition overwrite. A writer names its load (a
 stream batch, a feed run, a window), so rerunning the same load replaces
 exactly what it wrote before and never doubles it; other loads' partitions
-stay. Rollup merges rewrite only the date partitions they touch.
+stay. An event that a load replaces is not rewritten: the load lists it, and
+readers leave it out. Rollups are tables by date (``sources.dated_table``):
+merges rewrite only the dates they touch and take effect whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -31,6 +34,7 @@ from pyspark.sql import types as T
 from adpulse import schemas
 from adpulse.functions.joins import present_in
 from adpulse.operators.merge import merge_keyed
+from adpulse.sources.dated_table import DatedTable
 
 EVENT_STORE = T.StructType(
     schemas.CLEAN_EVENTS.fields
@@ -42,6 +46,12 @@ EVENT_STORE = T.StructType(
     ]
 )
 
+# A replaced event as it was stored, and the load that stored it.
+REPLACED = T.StructType(
+    [T.StructField("stored_by", T.StringType()) if f.name == "load_id" else f for f in EVENT_STORE.fields]
+    + [T.StructField("load_id", T.StringType())]
+)
+
 REJECTED = T.StructType(
     schemas.LANDING_EVENTS.fields
     + [
@@ -121,9 +131,20 @@ class Warehouse:
     def log_path(self) -> str:
         return self.path("raw", "ingestion_log")
 
+    @property
+    def replaced_path(self) -> str:
+        return self.path("raw", "replaced")
+
     def rollup_path(self, name: str) -> str:
         return self.path("transformed", name)
 
+    def rollup_table(self, name: str) -> DatedTable:
+        return DatedTable(self.spark, self.rollup_path(name), ROLLUPS[name][0])
+
+    def adopted_table(self, name: str) -> DatedTable:
+        """The rows of a rollup as they were taken over."""
+        return DatedTable(self.spark, self.path("state", "adopted", name), ROLLUPS[name][0])
+
     @property
     def partials_path(self) -> str:
         return self.path("state", "partials")
@@ -140,8 +161,11 @@ class Warehouse:
 
     def init_tables(self) -> list[tuple[str, str, str]]:
         """Create every table that does not exist yet; returns (namespace, table, path)."""
-        for _, _, path, schema, parts in self._tables():
-            self._create(path, schema, parts)
+        for ns, name, path, schema, parts in self._tables():
+            if ns == "transformed":
+                self.rollup_table(name).create()
+            else:
+                self._create(path, schema, parts)
         return [(ns, name, path) for ns, name, path, _, _ in self._tables()]
 
     def _tables(self) -> list[tuple[str, str, str, T.StructType, list[str]]]:
@@ -170,11 +194,35 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
                 f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
             )
-            self.spark.catalog.recoverPartitions(f"{database}.{name}")
+            if namespace == "raw":
+                self.spark.catalog.recoverPartitions(f"{database}.{name}")
+                continue
+            for day, location in self.rollup_table(name).locations().items():
+                part = f"PARTITION (date = '{day}')"
+                self.spark.sql(f"ALTER TABLE {database}.{name} ADD IF NOT EXISTS {part} LOCATION '{location}'")
+                self.spark.sql(f"ALTER TABLE {database}.{name} {part} SET LOCATION '{location}'")
 
     # readers -----------------------------------------------------------------
-    def events(self) -> DataFrame:
-        return self.spark.read.schema(EVENT_STORE).parquet(self.events_path)
+    def events(self, rerun: str | None = None) -> DataFrame:
+        """Stored events, without those that a better copy replaced.
+
+        ``rerun`` names a load about to be written again: its own rows, and what it
+        replaced, are as if it had not run.
+        """
+        rows = self.spark.read.schema(EVENT_STORE).parquet(self.events_path)
+        gone = self.replaced()
+        if rerun is not None:
+            rows = rows.where(F.col("load_id") != F.lit(rerun))
+            gone = gone and gone.where(F.col("load_id") != F.lit(rerun))
+        if gone is None:
+            return rows
+        return rows.join(gone.select("event_id", F.col("stored_by").alias("load_id")), ["event_id", "load_id"], "left_anti").select(*rows.columns)
+
+    def replaced(self) -> DataFrame | None:
+        """Stored events that other loads replaced; None if there never were any."""
+        if not self._files().globStatus(self._hadoop_path(f"{self.replaced_path}/load_id=*")):
+            return None
+        return self.spark.read.schema(REPLACED).parquet(self.replaced_path)
 
     def clean_events(self) -> DataFrame:
         """Stored events with the clean-event columns and their event date."""
@@ -184,13 +232,18 @@ class Warehouse:
         return self.spark.read.schema(REJECTED).parquet(self.rejected_path)
 
     def ingestion_log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_STORE).parquet(self.log_path)
+        """One row per consumed record. A record whose event was replaced later is a skipped one."""
+        log, gone = self.spark.read.schema(LOG_STORE).parquet(self.log_path), self.replaced()
+        if gone is None:
+            return log
+        position = ["kafka_partition", "kafka_offset"]
+        lost = gone.where(F.col("kafka_partition").isNotNull()).select(*position, F.lit("skipped").alias("_now")).distinct()
+        status = F.when(F.col("status") == "success", F.coalesce("_now", "status")).otherwise(F.col("status")).alias("status")
+        return log.join(lost, position, "left").select(*[status if c == "status" else log[c] for c in log.columns])
 
     def rollup(self, name: str) -> DataFrame:
-        schema, _ = ROLLUPS[name]
-        df = self.spark.read.schema(schema).parquet(self.rollup_path(name))
-        base = schemas.HOURLY_STATS if name == "hourly_stats" else schema
-        return df.select(*base.fieldNames())
+        base = schemas.HOURLY_STATS if name == "hourly_stats" else ROLLUPS[name][0]
+        return self.rollup_table(name).read().select(*base.fieldNames())
 
     def marks(self) -> DataFrame:
         return self.spark.read.schema(MARKS).parquet(self.marks_path)
@@ -247,6 +300,17 @@ class Warehouse:
             .parquet(self.events_path)
         )
 
+    def write_replaced(self, rows: DataFrame, load_id: str) -> None:
+        """List stored events that a load replaces, instead of what it listed before."""
+        (
+            rows.withColumnRenamed("load_id", "stored_by").withColumn("load_id", F.lit(load_id))
+            .select(*REPLACED.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id")
+            .parquet(self.replaced_path)
+        )
+
     def write_partials(self, frames: dict[str, DataFrame], load_id: str) -> None:
         """Store one load's partial rows of every kind in one job, replacing
         that load's earlier ones."""
@@ -300,19 +364,12 @@ class Warehouse:
             .parquet(self.log_path)
         )
 
-    def stored_ids_except(self, load_id: str | None) -> DataFrame:
-        """Event ids already stored by other loads."""
-        ev = self.events()
-        if load_id is not None:
-            ev = ev.where(F.col("load_id") != F.lit(load_id))
-        return ev.select("event_id")
-
     def taken_ids(self, events: DataFrame, load_id: str | None) -> DataFrame:
         """Ids of ``events`` that other loads have already stored.
 
         Only the store's id column is read.
         """
-        return present_in(self.stored_ids_except(load_id), events, ["event_id"])
+        return present_in(self.events(rerun=load_id), events, ["event_id"])
 
     def logged_positions(self, records: DataFrame, load_id: str) -> DataFrame:
         """Topic positions of ``records`` that other loads have already logged."""
@@ -326,52 +383,48 @@ class Warehouse:
             return F.to_date(rows["hour"])
         return rows["date"]
 
+    def _rollup_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", self._date_column(name, rows)).select(*ROLLUPS[name][0].fieldNames())
+
     def overwrite_rollup(self, name: str, rows: DataFrame) -> None:
         """Replace a whole rollup table with ``rows``."""
-        schema, _ = ROLLUPS[name]
-        out = rows.withColumn("date", self._date_column(name, rows)).select(*schema.fieldNames())
-        out.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(self.rollup_path(name))
+        rows = self._rollup_rows(name, rows)
+        self.rollup_table(name).change(lambda _: rows)
 
     def adopt_rollup(self, name: str, rows: DataFrame) -> None:
         """Take over an existing rollup table (one row per key) as the stored state."""
-        _, keys = ROLLUPS[name]
-        self.overwrite_rollup(name, rows.dropDuplicates(keys))
+        rows = self._rollup_rows(name, rows).dropDuplicates(ROLLUPS[name][1])
+        self.adopted_table(name).change(lambda _: rows)
+        self.rollup_table(name).change(lambda _: self.adopted_table(name).read())
 
-    def merge_rollup(self, name: str, fresh: DataFrame, dates: list[dt.date] | None = None) -> list[dt.date]:
+    def merge_rollup(
+        self, name: str, fresh: DataFrame, dates: list[dt.date] | None = None, emptied: DataFrame | None = None
+    ) -> list[dt.date]:
         """Upsert fresh rows by key, rewriting only the date partitions they touch.
 
-        Stored keys of those dates without a fresh row keep every value; no
-        key is ever deleted. ``dates`` (the dates the fresh rows cover) may be
-        given; otherwise they are read from the fresh rows, one value per
-        calendar day. Returns the dates rewritten.
+        Stored keys of those dates without a fresh row keep every value. ``dates``
+        (the dates the fresh rows cover) may be given; otherwise they are read from the
+        fresh rows, one value per calendar day. ``emptied`` lists keys that have lost
+        their last event: they get back the row that was taken over, or none. Returns
+        the dates rewritten.
         """
-        schema, keys = ROLLUPS[name]
-        fresh = fresh.withColumn("date", self._date_column(name, fresh)).select(*schema.fieldNames())
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        _, keys = ROLLUPS[name]
+        fresh = self._rollup_rows(name, fresh).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if emptied is None:
+                return merge_keyed(stored, fresh, keys)
+            back = self.adopted_table(name).read(dates).join(emptied, keys, "left_semi")
+            return merge_keyed(stored.join(emptied, keys, "left_anti"), fresh, keys).unionByName(back)
+
         try:
             if dates is None:
                 dates = sorted(r[0] for r in fresh.select("date").distinct().collect())
-            if not dates:
-                return []
-            stored = self.spark.read.schema(schema).parquet(self.rollup_path(name)).where(F.col("date").isin(dates))
-            merged = self.path("state", "merges", name, uuid.uuid4().hex)
-            merge_keyed(stored, fresh, keys).write.parquet(merged)
+            if dates:
+                self.rollup_table(name).change(merged, dates)
+            return dates
         finally:
             fresh.unpersist()
-        self._switch_to(name, merged)
-        self._files().delete(self._hadoop_path(merged), True)
-        return dates
-
-    def _switch_to(self, name: str, merged: str) -> None:
-        """Replace the dates of a rollup that a finished merge holds."""
-        schema, _ = ROLLUPS[name]
-        (
-            self.spark.read.schema(schema).parquet(merged).hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.rollup_path(name))
-        )
 
     def _hadoop_path(self, path: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -379,25 +432,6 @@ class Warehouse:
     def _files(self):
         return self._hadoop_path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def finish_merges(self) -> list[str]:
-        """Complete merges that a crash cut off; returns their rollups.
-
-        A merge is written beside the table before the table's partitions are
-        replaced, which first deletes the old ones. One that is complete but was not
-        switched to is switched to now and marked.
-        """
-        files, finished = self._files(), []
-        for name in ROLLUPS:
-            found = files.globStatus(self._hadoop_path(self.path("state", "merges", name, "*", "_SUCCESS")))
-            for status in found or []:
-                merged = status.getPath().getParent().toString()
-                mark = self._hadoop_path(f"{merged}/_SWITCHED")
-                if not files.exists(mark):
-                    self._switch_to(name, merged)
-                    files.create(mark).close()
-                    finished.append(name)
-        return finished
-
     def record_mark(self, low: dt.datetime, high: dt.datetime, rows: int, loaded_at: dt.datetime) -> None:
         mark = self.spark.createDataFrame([(low, high, rows, loaded_at)], MARKS)
         mark.coalesce(1).write.mode("append").parquet(self.marks_path)

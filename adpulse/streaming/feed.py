@@ -24,7 +24,6 @@ def run_feed_rollups(
     folder: str,
     checkpoint: str,
     names: tuple[str, ...] = maintenance.DAILY_AND_HOURLY,
-    name_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> None:
@@ -33,7 +32,7 @@ def run_feed_rollups(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         maintenance.refresh_after_load(wh, batch, now_utc(), f"feed-{stream_id(spark, checkpoint)}-{batch_id:012d}", names)
 
-    stream = landing_event_stream(spark, folder, name_glob, max_files_per_trigger)
+    stream = landing_event_stream(spark, folder, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)

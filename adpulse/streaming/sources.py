@@ -1,8 +1,8 @@
 """Streaming readers of landing folders.
 
-A landing folder receives files over time; ``name_glob`` picks the files of
-one feed (``*.parquet``, or one table's file name in a shared folder), and
-``max_files_per_trigger`` bounds how much one micro-batch takes.
+A landing folder receives files over time; its path may hold wildcards, and
+``table_files`` gives one that finds a table whether it is one file or a folder of
+part files. ``max_files_per_trigger`` bounds how much one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse import schemas
+from adpulse.sources.tables import table_path
 
 
-def _reader(spark: SparkSession, schema, name_glob: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+def table_files(root: str, name: str) -> str:
+    """Path from which a stream reads a table of a data folder."""
+    return f"{table_path(root, name)}*"
+
+
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader
@@ -32,19 +38,19 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def topic_record_stream(
-    spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Topic records (partition, offset, key, payload, broker time) as a stream."""
-    return _reader(spark, schemas.TOPIC_RECORDS, name_glob, max_files_per_trigger).parquet(folder)
+    return _reader(spark, schemas.TOPIC_RECORDS, max_files_per_trigger).parquet(folder)
 
 
 def landing_event_stream(
-    spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landing events as a stream, each row tagged with its file and row number."""
     from pyspark.sql import functions as F
 
-    stream = _reader(spark, schemas.LANDING_EVENTS, name_glob, max_files_per_trigger).parquet(folder)
+    stream = _reader(spark, schemas.LANDING_EVENTS, max_files_per_trigger).parquet(folder)
     return stream.withColumn(
         "source_position",
         F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")),

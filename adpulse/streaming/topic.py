@@ -24,22 +24,25 @@ from adpulse.streaming.sources import stream_id, topic_record_stream
 def ingest_topic_batch(wh: Warehouse, records: DataFrame, as_of: dt.datetime, load_id: str) -> maintenance.LoadResult:
     """Log every new position of a batch of records and store its new events.
 
-    Positions already logged by another load (redeliveries) are dropped first.
-    Returns the event dates the batch's valid records touch.
+    Positions already logged by another load (redeliveries) are dropped first. An event
+    that is an earlier copy of a stored one takes its place. Returns the event dates that
+    the batch's valid records and what they replaced touch.
     """
     distinct = messages.distinct_positions(records)
     logged = wh.logged_positions(distinct, load_id)
     positions = distinct.join(logged, messages.POSITION, "left_anti")
     parsed = messages.parse_records(positions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid_events = messages.as_events(parsed.where(F.size("reasons") == 0))
-        dates = maintenance.event_dates(valid_events)
-        events, log = messages.settle(parsed, wh.taken_ids(valid_events, load_id), as_of)
-        maintenance.store_events(wh, events, load_id)
+        dates = maintenance.event_dates(messages.as_events(parsed.where(F.size("reasons") == 0)))
+        first, _ = messages.settle(parsed, None, as_of)
+        kept, lost = maintenance.earliest_copies(wh, first, load_id)
+        beaten = first.join(kept.select("event_id"), "event_id", "left_anti").select("event_id").checkpoint()
+        _, log = messages.settle(parsed, beaten, as_of)
+        replaced = maintenance.store_in_place(wh, kept, lost, load_id)
         wh.write_log(log, load_id)
     finally:
         parsed.unpersist()
-    return maintenance.LoadResult(load_id, dates)
+    return maintenance.LoadResult(load_id, sorted({*dates, *replaced}))
 
 
 def run_topic_ingest(
@@ -47,7 +50,6 @@ def run_topic_ingest(
     wh: Warehouse,
     folder: str,
     checkpoint: str,
-    name_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     refresh: tuple[str, ...] = (),
     trigger: dict | None = None,
@@ -65,7 +67,7 @@ def run_topic_ingest(
         if refresh:
             partials.fold(wh, result.dates, as_of, refresh)
 
-    stream = topic_record_stream(spark, folder, name_glob, max_files_per_trigger)
+    stream = topic_record_stream(spark, folder, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)

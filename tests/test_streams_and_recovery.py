@@ -11,6 +11,7 @@ from adpulse.operators import maintenance, partials
 from adpulse.plans import analytics, message_jobs, stream_jobs, warehouse_jobs
 from adpulse.session import now_utc
 from adpulse.sources import tables
+from adpulse.sources.dated_table import DatedTable
 from adpulse.sources.store import Warehouse
 from adpulse.streaming.feed import run_feed_rollups
 
@@ -84,26 +85,48 @@ def test_rerun_after_a_crash_before_the_partials(spark, sf0001, store, monkeypat
     same_rows(wh.rollup("hourly_stats"), analytics.hourly_campaign_stats(spark, sf0001))
 
 
-def test_rerun_after_a_crash_while_merging(spark, sf0001, store, monkeypatch):
+def with_clicks(rows, n: int):
+    return rows.withColumn("clicks", F.lit(n).cast("long"))
+
+
+def test_a_merge_that_crashed_never_comes_back(spark, sf0001, store, monkeypatch):
     wh = warehouse_jobs.open_warehouse(spark, "merge", store)
-    wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, sf0001).withColumn("date", F.to_date("hour")))
-    before = wh.rollup("hourly_stats").count()
-    fresh = wh.rollup("hourly_stats").limit(1).withColumn("clicks", F.lit(-1).cast("long"))
+    wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, sf0001))
+    before = wh.rollup("hourly_stats")
+    fresh = spark.createDataFrame(before.orderBy("campaign_id", "hour").limit(1).collect(), before.schema)
 
-    def crash(self, name, merged):
-        days = self.spark.read.parquet(merged).select("date").distinct().collect()
-        self._files().delete(self._hadoop_path(f"{self.rollup_path(name)}/date={days[0].date}"), True)
-        raise RuntimeError("made up for the test: the old partition is gone, the new one isn't there")
+    def crash(*_):
+        raise RuntimeError("made up for the test: the rows are written, the driver dies before they count")
 
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "_switch_to", crash)
+        patched.setattr(DatedTable, "_record", crash)
         with pytest.raises(RuntimeError):
-            wh.merge_rollup("hourly_stats", fresh)
-    assert wh.rollup("hourly_stats").count() < before
-    reopened = warehouse_jobs.open_warehouse(spark, "merge", store)
-    assert reopened.rollup("hourly_stats").count() == before
-    assert reopened.rollup("hourly_stats").where("clicks = -1").count() == 1
-    assert reopened.finish_merges() == []
+            wh.merge_rollup("hourly_stats", with_clicks(fresh, -1))
+    same_rows(wh.rollup("hourly_stats"), before)
+    wh.merge_rollup("hourly_stats", with_clicks(fresh, -2))
+    reopened = warehouse_jobs.open_warehouse(spark, "merge", store).rollup("hourly_stats")
+    assert reopened.count() == before.count()
+    assert [r.clicks for r in reopened.where("clicks < 0").collect()] == [-2]
+
+
+def test_two_writers_on_one_date_lose_nothing(spark, sf0001, store, monkeypatch):
+    wh = warehouse_jobs.open_warehouse(spark, "writers", store)
+    wh.adopt_rollup("hourly_stats", tables.stored_hourly(spark, sf0001))
+    day = wh.rollup("hourly_stats").groupBy(F.to_date("hour").alias("d")).count().orderBy(F.desc("count")).first().d
+    rows = wh.rollup("hourly_stats").where(F.to_date("hour") == F.lit(day)).orderBy("campaign_id", "hour").limit(2)
+    one, two = (with_clicks(spark.createDataFrame([r], rows.schema), -n) for n, r in enumerate(rows.collect(), 1))
+    record, tries = DatedTable._record, []
+
+    def after_the_other(table, number, folders):
+        tries.append(number)
+        if len(tries) == 1:
+            Warehouse(spark, store).merge_rollup("hourly_stats", two)
+        return record(table, number, folders)
+
+    monkeypatch.setattr(DatedTable, "_record", after_the_other)
+    wh.merge_rollup("hourly_stats", one)
+    assert sorted(r.clicks for r in wh.rollup("hourly_stats").where("clicks < 0").collect()) == [-2, -1]
+    assert len(tries) == 3 and tries[0] == tries[1] < tries[2]
 
 
 def test_restore_from_the_archive_alone(spark, sf0001, store):
