@@ -181,3 +181,19 @@ SELECT campaign_id, CAST{body}"""
 
 # Daily rollup of the events the topic ingest stores.
 TOPIC_DAILY_METRICS_SQL = _topic_daily_sql()
+
+
+def _live_dashboard_sql() -> str:
+    from adpulse.plans.analytics_sql import CAMPAIGN_DETAIL_SQL
+
+    stored = """(
+  SELECT * EXCLUDE (updated_at) FROM fresh
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (updated_at) FROM (SELECT DISTINCT * FROM campaign_metrics) s
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.campaign_id = s.campaign_id AND f.date = s.date)
+)"""
+    return f"WITH fresh AS ({COMBINED_DAILY_METRICS_SQL}){CAMPAIGN_DETAIL_SQL.replace('FROM campaign_metrics', f'FROM {stored}')}"
+
+
+# Campaign details after feed, topic and manual submissions were merged into the stored daily rollup.
+LIVE_DASHBOARD_SQL = _live_dashboard_sql()
