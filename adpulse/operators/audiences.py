@@ -57,3 +57,36 @@ def click_attribution(events: DataFrame) -> DataFrame:
         c("event_id").alias("click_id"), *keys, c("timestamp").alias("clicked_at"), c("found.event_id").alias("impression_id"),
         c("found.timestamp").alias("impression_at"), c("found.publisher_id").alias("impression_publisher_id"),
     )
+
+
+def reach_curve(events: DataFrame) -> DataFrame:
+    """Per campaign and day since its first event, the devices it has reached so far.
+
+    A device counts on the first day that the campaign reached it, so only daily sums are
+    added up along a campaign's days.
+    """
+    days = events.select("campaign_id", "device_id", "bid_price", utc_date(F.col("timestamp")).alias("date"))
+    first = days.groupBy("campaign_id", "device_id").agg(F.min("date").alias("date"))
+    new = first.groupBy("campaign_id", "date").agg(F.count(F.lit(1)).alias("new_devices"))
+    spent = days.groupBy("campaign_id", "date").agg(F.sum("bid_price").alias("spend"))
+    along = Window.partitionBy("campaign_id").orderBy("date")
+    return spent.join(new, ["campaign_id", "date"], "left").na.fill(0, ["new_devices"]).select(
+        "campaign_id", F.date_diff("date", F.min("date").over(along)).alias("day"), "date", "new_devices",
+        F.sum("new_devices").over(along).alias("reach"), F.sum("spend").over(along).cast("decimal(30,4)").alias("cumulative_spend"),
+    )
+
+
+def advertiser_reach(summaries: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Devices that each advertiser reached in its campaigns' flights, estimated from stored summaries.
+
+    `summaries` has a sketch of the devices of every campaign and date. Sketches of any dates and
+    campaigns can be merged, and a device in several of them counts once.
+    """
+    booked = campaigns.select("campaign_id", "advertiser_id", "flight_start", "flight_end")
+    in_flight = (F.col("date") >= F.col("flight_start")) & (F.col("flight_end").isNull() | (F.col("date") <= F.col("flight_end")))
+    reached = (
+        booked.join(summaries, "campaign_id").where(in_flight)
+        .groupBy("advertiser_id").agg(F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_reach"))
+    )
+    counted = booked.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("campaigns"))
+    return counted.join(reached, "advertiser_id", "left").na.fill(0, ["approx_reach"])

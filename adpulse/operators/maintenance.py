@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -148,6 +149,30 @@ def ingest_landing(
     return LoadResult(load_id, sorted({*dates, *replaced}))
 
 
+def tidy_types(rows: DataFrame) -> DataFrame:
+    """Event and content types without outer spaces and capitals; nothing else changes."""
+    tidy = lambda c: F.translate(F.trim(c), ascii_uppercase, ascii_lowercase)
+    return rows.withColumns({c: tidy(c) for c in ("event_type", "content_type")})
+
+
+def recover_rejected(wh: Warehouse, as_of: dt.datetime, load_id: str, names: tuple[str, ...] = DAILY_AND_HOURLY) -> LoadResult:
+    """Store quarantined rows that only had their types misspelt, and refresh their dates.
+
+    An id that is stored already is skipped. Repaired rows leave the quarantine, and stay out
+    of it when their feed is read again; the others keep their reasons. Running it again after
+    a crash ends the same, since the rows keep their ids.
+    """
+    tidied = tidy_types(wh.rejected().where(F.col("source_position").isNotNull()).drop("reasons", "load_id"))
+    repaired, _ = ingest.split_valid(tidied)
+    repaired = repaired.checkpoint()
+    events = ingest.clean_events(repaired, as_of)
+    dates = event_dates(events)
+    store_new_events(wh, events, load_id)
+    partials.fold(wh, dates, as_of, names)
+    wh.release(repaired)
+    return LoadResult(load_id, dates)
+
+
 def rollup_frames(events: DataFrame, as_of: dt.datetime, names: tuple[str, ...]) -> dict[str, DataFrame]:
     builders = {
         "campaign_metrics": lambda e: rollups.daily_metrics(e, as_of),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.functions.metrics import ctr, exact_mean, is_click, is_ctv_impression, is_impression
-from adpulse.sources.store import ROLLUPS, Warehouse
+from adpulse.sources.store import DATED, Warehouse
 
 
 def _additive(events: DataFrame, keys: list) -> DataFrame:
@@ -112,9 +112,12 @@ def _current(wh: Warehouse, name: str, keys: list[str], dates: list[dt.date]) ->
 
 
 def _distinct_count(wh: Warehouse, name: str, keys: list[str], member: str, dates: list[dt.date], alias: str):
-    members = wh.partial(name, dates)
-    left = members.groupBy(*keys, member).agg(F.sum("events").alias("events")).where("events > 0")
-    return left.groupBy(*keys).agg(F.count(member).alias(alias))
+    return _left(wh, name, [*keys, member], dates).groupBy(*keys).agg(F.count(member).alias(alias))
+
+
+def _left(wh: Warehouse, name: str, members: list[str], dates: list[dt.date]) -> DataFrame:
+    """Members that still have events."""
+    return wh.partial(name, dates).groupBy(*members).agg(F.sum("events").alias("events")).where("events > 0")
 
 
 def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -> DataFrame:
@@ -164,11 +167,15 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
             ctr(F.col("clicks"), F.col("impressions")).alias("overall_ctr"),
             F.col("spend").alias("total_spend"),
         )
+    if name == "device_sketches":
+        keys = ["campaign_id", "date"]
+        return _left(wh, "device_days", [*keys, "device_id"], dates).groupBy(*keys).agg(F.hll_sketch_agg("device_id").alias("devices"))
     raise ValueError(f"unknown rollup {name}")
 
 
 _SUMS = {
     "campaign_metrics": "daily", "hourly_stats": "hourly", "publisher_metrics": "publisher", "advertiser_summary": "advertiser",
+    "device_sketches": "daily",
 }
 
 
@@ -176,7 +183,7 @@ def emptied(wh: Warehouse, name: str, dates: list[dt.date]) -> DataFrame | None:
     """Keys of one rollup that had events on those dates and have lost them all."""
     if wh.replaced() is None:
         return None
-    keys = ROLLUPS[name][1]
+    keys = DATED[name][1]
     return _summed(wh, _SUMS[name], keys, dates).where("events = 0").select(*keys)
 
 

@@ -194,6 +194,11 @@ def overlap_of_publishers(spark: SparkSession, root: str) -> DataFrame:
     return audiences.publisher_overlap(clean_events(spark, root))
 
 
+def reach_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that each campaign has reached, day by day since its start."""
+    return audiences.reach_curve(clean_events(spark, root))
+
+
 def credited_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Each click with the impression it is credited to."""
     use_utc(spark)

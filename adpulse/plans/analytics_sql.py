@@ -470,3 +470,28 @@ FROM (SELECT *, row_number() OVER () AS n FROM clean WHERE event_type = 'click')
 LEFT JOIN clean i ON i.event_type = 'impression' AND i.campaign_id = k.campaign_id AND i.device_id = k.device_id
   AND i."timestamp" <= k."timestamp"
 GROUP BY k.n, k.event_id, k.campaign_id, k.device_id, k."timestamp" """
+
+REACH_CURVE_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT campaign_id, device_id, bid_price, CAST("timestamp" AS DATE) AS "date" FROM clean),
+days AS (SELECT DISTINCT campaign_id, "date" FROM e),
+upto AS (
+  SELECT d.campaign_id, d."date", count(DISTINCT e.device_id) AS reach, sum(e.bid_price) AS spend, min(e."date") AS start
+  FROM days d JOIN e ON e.campaign_id = d.campaign_id AND e."date" <= d."date" GROUP BY ALL
+)
+SELECT campaign_id, CAST("date" - start AS INTEGER) AS "day", "date",
+       reach - lag(reach, 1, 0) OVER (PARTITION BY campaign_id ORDER BY "date") AS new_devices, reach,
+       CAST(spend AS DECIMAL(30,4)) AS cumulative_spend
+FROM upto"""
+
+# Rejected rows whose types are only misspelt in case or spacing, as events that are not stored yet.
+RECOVERED_EVENTS_SQL = f"""
+WITH broken AS (
+  SELECT * REPLACE (
+    translate(trim(event_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS event_type,
+    translate(trim(content_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content_type)
+  FROM ad_events WHERE len({_REASONS}) > 0
+),
+stored AS (WITH {CLEAN_EVENTS_CTE} SELECT event_id FROM clean WHERE event_id IS NOT NULL),
+{CLEAN_EVENTS_CTE.replace("FROM ad_events", "FROM broken")}
+SELECT *, CAST("timestamp" AS DATE) AS event_date FROM clean WHERE event_id IS NULL OR event_id NOT IN (FROM stored)"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.operators import extract, ingest, maintenance, partials, reports, rollups
+from adpulse.operators import audiences, extract, ingest, maintenance, partials, reports, rollups
 from adpulse.session import new_warehouse, now_utc, use_utc
 from adpulse.sources import archive, report_json, tables
 from adpulse.sources.store import Warehouse
@@ -229,6 +229,25 @@ def restore_from_archive(spark: SparkSession, root: str, store: str | None = Non
     return wh.clean_events()
 
 
+def recover_rejected(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Ingest the feed, repair what its quarantine holds only for misspelt types, and return the
+    events that this adds."""
+    wh = open_warehouse(spark, "recover", store)
+    as_of, run = now_utc(), _run_id("repaired")
+    maintenance.refresh_after_load(wh, tables.landing_events(spark, root, with_position=True), as_of, _run_id("feed"))
+    maintenance.recover_rejected(wh, as_of, run)
+    return wh.load_events(run).select(*schemas.CLEAN_EVENT_COLUMNS, "event_date")
+
+
+def reach_of_advertisers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Devices that each advertiser reached within its flights, from device summaries that every
+    load keeps up to date; no event is read for the answer."""
+    wh = open_warehouse(spark, "reach", store)
+    feed = tables.landing_events(spark, root, with_position=True)
+    maintenance.refresh_after_load(wh, feed, now_utc(), _run_id("feed"), ("device_sketches",))
+    return audiences.advertiser_reach(wh.rollup("device_sketches"), tables.campaigns(spark, root))
+
+
 def campaign_list_json(spark: SparkSession, root: str) -> DataFrame:
     """The stored campaign list as JSON lines (null fields kept), written to a
     folder and read back as (campaign_id, json)."""

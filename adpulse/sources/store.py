@@ -5,6 +5,7 @@ Layout under one root folder::
     raw/events/event_date=D/load_id=L/     clean events (all sources)
     raw/replaced/load_id=L/                 stored events that a better copy in load L replaced
     raw/rejected/load_id=L/                 rejected landing rows with reasons
+    raw/repaired/                           source positions of rows taken out of quarantine
     raw/ingestion_log/load_id=L/            one audit row per consumed record
     transformed/campaign_metrics/           daily rollup
     transformed/hourly_stats/               hourly rollup (date of the hour)
@@ -77,6 +78,15 @@ ROLLUPS = {
     "advertiser_summary": (schemas.ADVERTISER_SUMMARY, ["advertiser_id", "date"]),
 }
 
+# Kept current like the rollups, but read by other jobs only: a mergeable sketch of the devices.
+SUMMARIES = {
+    "device_sketches": (
+        T.StructType([schemas.DAILY_METRICS["campaign_id"], T.StructField("devices", T.BinaryType()), schemas.DAILY_METRICS["date"]]),
+        ["campaign_id", "date"],
+    ),
+}
+DATED = ROLLUPS | SUMMARIES
+
 # Per-load partial aggregates (see operators.partials), one table for every
 # kind, stored by kind, date and load id. Each kind fills the key columns it
 # needs and leaves the others null.
@@ -135,15 +145,19 @@ class Warehouse:
     def replaced_path(self) -> str:
         return self.path("raw", "replaced")
 
+    @property
+    def repaired_path(self) -> str:
+        return self.path("raw", "repaired")
+
     def rollup_path(self, name: str) -> str:
-        return self.path("transformed", name)
+        return self.path("transformed" if name in ROLLUPS else "state", name)
 
     def rollup_table(self, name: str) -> DatedTable:
-        return DatedTable(self.spark, self.rollup_path(name), ROLLUPS[name][0])
+        return DatedTable(self.spark, self.rollup_path(name), DATED[name][0])
 
     def adopted_table(self, name: str) -> DatedTable:
         """The rows of a rollup as they were taken over."""
-        return DatedTable(self.spark, self.path("state", "adopted", name), ROLLUPS[name][0])
+        return DatedTable(self.spark, self.path("state", "adopted", name), DATED[name][0])
 
     @property
     def partials_path(self) -> str:
@@ -229,8 +243,20 @@ class Warehouse:
         return self.events().select(*schemas.CLEAN_EVENT_COLUMNS, "event_date")
 
     def rejected(self) -> DataFrame:
+        """Quarantined rows that still break a rule."""
+        rows = self._quarantine()
+        if not self._files().globStatus(self._hadoop_path(f"{self.repaired_path}/*.parquet")):
+            return rows
+        repaired = self.spark.read.schema("source_position string").parquet(self.repaired_path)
+        return rows.join(repaired, "source_position", "left_anti").select(*rows.columns)
+
+    def _quarantine(self) -> DataFrame:
         return self.spark.read.schema(REJECTED).parquet(self.rejected_path)
 
+    def release(self, rows: DataFrame) -> None:
+        """Take repaired rows, known by their source position, out of quarantine."""
+        rows.select("source_position").write.mode("append").parquet(self.repaired_path)
+
     def ingestion_log(self) -> DataFrame:
         """One row per consumed record. A record whose event was replaced later is a skipped one."""
         log, gone = self.spark.read.schema(LOG_STORE).parquet(self.log_path), self.replaced()
@@ -242,7 +268,7 @@ class Warehouse:
         return log.join(lost, position, "left").select(*[status if c == "status" else log[c] for c in log.columns])
 
     def rollup(self, name: str) -> DataFrame:
-        base = schemas.HOURLY_STATS if name == "hourly_stats" else ROLLUPS[name][0]
+        base = schemas.HOURLY_STATS if name == "hourly_stats" else DATED[name][0]
         return self.rollup_table(name).read().select(*base.fieldNames())
 
     def marks(self) -> DataFrame:
@@ -338,7 +364,7 @@ class Warehouse:
         load are skipped, so re-reading the same landing files adds nothing.
         """
         if "source_position" in rejected.columns:
-            others = self.rejected().where(
+            others = self._quarantine().where(
                 (F.col("load_id") != F.lit(load_id)) & F.col("source_position").isNotNull()
             )
             seen = present_in(others, rejected, ["source_position"])
@@ -384,7 +410,7 @@ class Warehouse:
         return rows["date"]
 
     def _rollup_rows(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("date", self._date_column(name, rows)).select(*ROLLUPS[name][0].fieldNames())
+        return rows.withColumn("date", self._date_column(name, rows)).select(*DATED[name][0].fieldNames())
 
     def overwrite_rollup(self, name: str, rows: DataFrame) -> None:
         """Replace a whole rollup table with ``rows``."""
@@ -393,7 +419,7 @@ class Warehouse:
 
     def adopt_rollup(self, name: str, rows: DataFrame) -> None:
         """Take over an existing rollup table (one row per key) as the stored state."""
-        rows = self._rollup_rows(name, rows).dropDuplicates(ROLLUPS[name][1])
+        rows = self._rollup_rows(name, rows).dropDuplicates(DATED[name][1])
         self.adopted_table(name).change(lambda _: rows)
         self.rollup_table(name).change(lambda _: self.adopted_table(name).read())
 
@@ -408,7 +434,7 @@ class Warehouse:
         their last event: they get back the row that was taken over, or none. Returns
         the dates rewritten.
         """
-        _, keys = ROLLUPS[name]
+        _, keys = DATED[name]
         fresh = self._rollup_rows(name, fresh).persist(StorageLevel.MEMORY_AND_DISK)
 
         def merged(stored: DataFrame) -> DataFrame:

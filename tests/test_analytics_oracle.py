@@ -37,6 +37,7 @@ CASES = [
     ("statement", analytics.statement_per_advertiser, sql.ADVERTISER_STATEMENT_SQL, (), False),
     ("overlap", analytics.overlap_of_publishers, sql.PUBLISHER_OVERLAP_SQL, (), False),
     ("attribution", analytics.credited_clicks, sql.CLICK_ATTRIBUTION_SQL, ("click_id", "impression_id"), False),
+    ("reach_curve", analytics.reach_by_day, sql.REACH_CURVE_SQL, (), False),
     ("reconcile", analytics.stored_rollup_reconcile, sql.HOURLY_DAILY_RECONCILE_SQL, (), False),
 ]
 

@@ -33,3 +33,14 @@ def test_later_events_change_nothing(spark, sf0001):
     a, b = (sorted(spend_forecast(e, campaigns, FIRST, LAST).collect()) for e in (events, known))
     assert [r.campaign_id for r in a] == [r.campaign_id for r in b]
     assert all(abs(x.forecast_spend - y.forecast_spend) < 1e-6 for x, y in zip(a, b, strict=True))
+
+
+def test_running_campaigns_without_a_budget_worth_the_name(spark):
+    # Made up: one campaign ran for 4 days at 3 a day on a budget of 0, another starts tomorrow.
+    day = lambda n: FIRST - dt.timedelta(days=n)
+    events = spark.createDataFrame([("a", dt.datetime.combine(day(n), dt.time(5)), 3.0) for n in range(1, 5)], "campaign_id string, timestamp timestamp, bid_price double")
+    booked = [("a", "x", day(4), day(-1), 0.0), ("b", "x", FIRST, LAST, 500.0), ("c", "x", FIRST, LAST, None)]
+    campaigns = spark.createDataFrame(booked, "campaign_id string, advertiser_id string, flight_start date, flight_end date, budget double")
+    rows = spend_forecast(events.withColumn("bid_price", F.col("bid_price").cast("decimal(10,4)")),
+                          campaigns.withColumn("budget", F.col("budget").cast("decimal(20,4)")), FIRST, LAST).collect()
+    assert {r.campaign_id: r.forecast_spend for r in rows} == {"a": 6.0, "b": 30.0, "c": 30.0}
