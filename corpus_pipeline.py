@@ -18,6 +18,13 @@ from adpulse.session import shared_root
 SURE_OF_LANGUAGE = 0.5
 #: Documents that share this percentage of their word shingles are copies of each other.
 NEAR_COPY_PERCENT = 80
+#: Most text that passes between the JVM and Python at once. Each side holds several batches.
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep batches small for the session, so that the memory of a stage doesn't follow the length of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -27,6 +34,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, learnt from the labels, don't reject."""
+    _bound_batches(spark)
     labels = jobs.table(spark, folder, "labels")
     model = rule_ensemble.fit_on(docs, labels, "quality", jobs.fold(5) != 0)
     return rule_ensemble.scored(_whole_rows(docs), model, ["row"]).where(F.col("score") >= jobs.GOOD_SCORE).select("row.*")
@@ -34,6 +42,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with letters in a language that the model knows; a missing `lang` is filled in."""
+    _bound_batches(spark)
     model = language_id.fit_languages(docs, jobs.fold(3) != 1)
     found = language_id.identify(_whole_rows(docs), model, ["row"])
     sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= SURE_OF_LANGUAGE))
@@ -53,12 +62,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _bound_batches(spark)
     copies = near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences of at most 2048 tokens, related documents together."""
+    _bound_batches(spark)
     return retrieval_packing.pack_documents(docs, jobs.vocabulary_file())
 
 
