@@ -92,3 +92,15 @@ def test_report_json_keeps_null_fields(spark, sf001):
         row = listed[r.campaign_id]
         assert obj["total_impressions"] == row.total_impressions
         assert (obj["overall_ctr"] is None) == (row.overall_ctr is None)
+
+
+def test_hourly_run_loads_every_window_once(spark, sf0001):
+    import datetime as dt
+
+    bounds = [dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 15), dt.datetime(2026, 6, 1)]
+    windows = list(zip(bounds, bounds[1:]))
+    rows = warehouse_jobs.hourly_run(spark, sf0001, windows).collect()
+    sizes = [warehouse_jobs.extract_window(spark, sf0001, *w).count() for w in windows]
+    by_step = {step: [r.rows for r in rows if r.step == step] for step in ("extract", "load", "archive")}
+    assert by_step == {"extract": sizes, "load": [sizes[0], sum(sizes)], "archive": [sizes[0], sum(sizes)]}
+    assert all(r.rows > 0 for r in rows)
