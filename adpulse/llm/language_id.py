@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,55 +41,49 @@ MEMORY = 300_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language (columns in the order of `languages`)."""
+    """Rows of known words and n-grams in `scores`, which has a column for each of `languages`.
+
+    A word's scores are its log frequencies; an n-gram's are an n-th of them.
+    """
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
 
-    def entries(self, word: str) -> list[str]:
-        """The word itself if it is known, else the longest known n-gram that ends at each
-        place of it. N-grams are taken from the word between two spaces."""
+    def entries(self, word: str) -> list[int]:
+        """Row of the word itself if it is known, else of the longest known n-gram that ends
+        at each place of it. N-grams are taken from the word between two spaces."""
         if word in self.words:
-            return [word]
+            return [self.words[word]]
         framed, grams, found = f" {word} ", self.grams, []
         for end in range(2, len(framed) + 1):
             for start in range(max(0, end - LONGEST_GRAM), end):
-                if (gram := framed[start:end]) in grams:
-                    found.append(f"{gram}\n")
+                if (row := grams.get(framed[start:end])) is not None:
+                    found.append(row)
                     break
         return found
 
-    def table(self) -> tuple[dict[str, int], np.ndarray]:
-        """Row of every entry, and the scores by row. N-grams end with a newline there."""
-        rows = {entry: i for i, entry in enumerate([*self.words, *(f"{gram}\n" for gram in self.grams)])}
-        scores = [*self.words.values(), *(score / len(gram) for gram, score in self.grams.items())]
-        return rows, np.array(scores).reshape(len(rows), len(self.languages))
-
     def word_scores(self, word: str) -> np.ndarray:
         """Log-likelihood of a lower-case word of letters in each language."""
-        rows, scores = self.table()
-        return scores[[rows[entry] for entry in self.entries(word)]].sum(axis=0)
+        return self.scores[self.entries(word)].sum(axis=0)
 
 
-def _log_shares(rows: list, languages: tuple[str, ...]) -> dict[str, np.ndarray]:
-    """Entries (lang, entry, n) as log shares of each language's total, with half a count for unseen ones."""
-    column = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
-    for lang, entry, n in rows:
-        counts.setdefault(entry, np.full(len(languages), 0.5))[column[lang]] += n
-    if not counts:
-        return {}
-    logs = np.log(np.stack(list(counts.values())))
-    logs -= np.log(np.exp(logs).sum(axis=0))
-    return dict(zip(counts, logs, strict=True))
+def _log_shares(counts: pa.Table, languages: tuple[str, ...]) -> tuple[list[str], np.ndarray]:
+    """Entries of a table (lang, entry, n), and the logs of their shares of each language's
+    total, with half a count for unseen ones."""
+    coded = counts.column("entry").combine_chunks().dictionary_encode()
+    found = np.full((len(coded.dictionary), len(languages)), 0.5)
+    column = pc.index_in(counts.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    found[coded.indices.to_numpy(), column] += counts.column("n").to_numpy()
+    return coded.dictionary.to_pylist(), np.log(found / found.sum(axis=0))
 
 
-def _top(entries: DataFrame, key: list[str], most: int) -> list:
+def _top(entries: DataFrame, key: list[str], most: int) -> pa.Table:
     """The most frequent entries of each language (and length), ties in entry order."""
     counted = entries.groupBy("lang", *key, "entry").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", *key).orderBy(F.desc("n"), "entry"))
-    return counted.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "entry", "n").collect()
+    return counted.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "entry", "n").toArrow()
 
 
 def fit_languages(docs: DataFrame, learn: Column) -> LanguageModel:
@@ -101,7 +96,7 @@ def fit_languages(docs: DataFrame, learn: Column) -> LanguageModel:
     sizes = {row["lang"]: row["n"] for row in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), {}, {})
+        return LanguageModel((), {}, {}, np.zeros((0, 0)))
     parts = F.create_map(*[F.lit(x) for lang in languages for x in (lang, -(-sizes[lang] // TRAINING_DOCS))])
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), parts[F.col("lang")]) == 0)
     words = (
@@ -109,19 +104,19 @@ def fit_languages(docs: DataFrame, learn: Column) -> LanguageModel:
         .groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")).persist()
     )
     framed = F.concat(F.lit(" "), F.col("entry"), F.lit(" "))
-    sizes_of = F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM))).alias("size")
-    starts = F.explode(F.sequence(F.lit(1), F.length("framed") - F.col("size") + 1))
-    grams = (
-        words.where(F.length("entry") <= 100).select("lang", "n", framed.alias("framed"), sizes_of)
-        .where(F.length("framed") >= F.col("size")).select("lang", "n", "size", "framed", starts.alias("start"))
-        .select("lang", "n", "size", F.substring(F.col("framed"), F.col("start"), F.col("size")).alias("entry"))
-        .where("entry != ' '")
-    )
-    model = LanguageModel(
-        languages, _log_shares(_top(words, [], KNOWN_WORDS), languages), _log_shares(_top(grams, ["size"], KNOWN_GRAMS), languages)
-    )
+    size = F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM))).alias("size")
+    # A look-ahead finds overlapping n-grams in one pass. Half a letter from outside the basic plane becomes "?".
+    every = F.regexp_extract_all("framed", F.concat(F.lit("(?=(.{"), F.col("size"), F.lit("}))")))
+    grams = words.select("lang", "n", framed.alias("framed"), size).select("lang", "n", "size", F.explode(every).alias("entry"))
+    grams = grams.where((F.col("entry") != " ") & ~F.contains("entry", F.lit("?")))
+    known_words, word_logs = _log_shares(_top(words, [], KNOWN_WORDS), languages)
+    known_grams, gram_logs = _log_shares(_top(grams, ["size"], KNOWN_GRAMS), languages)
     words.unpersist()
-    return model
+    lengths = np.array([len(gram) for gram in known_grams]).reshape(-1, 1)
+    return LanguageModel(
+        languages, {word: row for row, word in enumerate(known_words)},
+        {gram: row for row, gram in enumerate(known_grams, len(known_words))}, np.vstack([word_logs, gram_logs / lengths]),
+    )
 
 
 class Scorer:
@@ -129,7 +124,6 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.entry_rows, self.entry_scores = model.table()
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((MEMORY + 1, len(model.languages) + 1))
 
@@ -139,17 +133,17 @@ class Scorer:
             self.rows.clear()
             self.scores = np.zeros((max(MEMORY, len(words)) + 1, self.scores.shape[1]))
         first, entries, counts, letters = len(self.rows), [], [], []
-        row_of, entries_of, before = self.entry_rows.__getitem__, self.model.entries, 0
+        entries_of, known, before = self.model.entries, self.model.scores, 0
         for row, word in enumerate(words, first):
             self.rows[word] = row
             runs = _LETTERS.findall(word.lower())
             for run in runs:
-                entries.extend(map(row_of, entries_of(run)))
+                entries.extend(entries_of(run))
             counts.append(len(entries) - before)
             before = len(entries)
             letters.append(len(runs))
         new, ends = self.scores[first : len(self.rows)], np.cumsum(counts)
-        sums = np.vstack([np.zeros(self.entry_scores.shape[1]), np.cumsum(self.entry_scores[entries], axis=0)])
+        sums = np.vstack([np.zeros(known.shape[1]), np.cumsum(known[np.array(entries, np.int64)], axis=0)])
         new[:, :-1] = sums[ends] - sums[ends - counts]
         new[:, -1] = letters
 
@@ -180,6 +174,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
 
     A text that is null or has no letter is `und` with score 0. The score is the
     probability of the language among those learnt; ties go to the first by name.
+    Repeated rows are judged alike, an empty table gives an empty result, and columns
+    other than text and `keep` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -114,15 +114,16 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     are. Equal rows count as one document and stay equal. All columns of docs are kept;
     one named n_removed is replaced.
     """
-    copies = later_copies(docs, min_chars).select(
-        F.col("text_id.doc_id").alias("_doc"), F.col("text_id.version").alias("_version"), F.col("removed").alias("_removed")
-    )
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
-    joined = docs.join(copies, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    text_id = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("version")))
+    whole = docs.select(row, text_id.alias("text_id"))
+    lines = F.split("row.text", "\n")
+    joined = whole.join(later_copies(docs, min_chars), "text_id", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), lines))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    text = F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
+    cut = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text)
     kept = [c for c in docs.columns if c != "n_removed"]
-    return joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines)).select(
-        *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in kept],
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
+    return joined.select(
+        *[cut.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in kept],
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )

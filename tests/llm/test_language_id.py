@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from adpulse.llm.language_id import LanguageModel, fit_languages, identify
+from adpulse.llm.language_id import fit_languages, identify
 
 # Invented languages: each has its own syllables, so that most words are unseen.
 SYLLABLES = {"aa": ["ka", "to", "mi", "ne"], "bb": ["schu", "ver", "ung", "ach"], "cc": ["éa", "ou", "que", "ti"]}
@@ -39,9 +39,17 @@ def test_unseen_words_back_off(spark):
     assert model.word_scores("katokato").argmax() == 0 and model.word_scores("verschu").argmax() == 1
 
 
+def test_every_part_of_long_words_is_learnt(spark):
+    docs = spark.createDataFrame([(1, "ab" * 50_000 + "c", "aa"), (2, "𐐨𐐩x", "bb")], "doc_id long, text string, lang string")
+    model = fit_languages(docs, F.lit(True))
+    grams = {gram for framed in (" " + "ab" * 4 + "abc ", " 𐐨𐐩x ") for n in range(1, 5) for i in range(len(framed) - n + 1)
+             if (gram := framed[i : i + n]) != " "}
+    assert set(model.grams) == grams
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents(["some text"], lang=None)
     model = fit_languages(docs, F.lit(True))
-    assert model == LanguageModel((), {}, {})
+    assert (model.languages, model.words, model.grams) == ((), {}, {})
     assert identify(docs, model, ["doc_id"]).first().lang_pred == "und"
     assert identify(docs.limit(0), model, ["doc_id"]).count() == 0

@@ -49,3 +49,13 @@ def test_equal_rows_stay_equal(documents):
     text = "a line that is more than forty characters long\nshort"
     rows = remove_repeated_lines(documents([(1, text), (1, text), (None, text), (2, text)])).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, text), (1, ""), (1, ""), (2, "")], "null comes first"
+
+
+def test_columns_of_any_name_are_kept(documents):
+    text = "a line that is more than forty characters long"
+    names = ["row", "lines", "text_id", "removed", "_doc", "_lines", "with.dot"]
+    docs = documents([text, text]).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names if "." not in n})
+    docs = docs.select("*", F.concat(F.lit("with.dot"), "doc_id").alias("with.dot"))
+    rows = {r["doc_id"]: r for r in remove_repeated_lines(docs).collect()}
+    assert [rows[i]["text"] for i in (0, 1)] == [text, ""]
+    assert all(rows[i][n] == f"{n}{i}" for i in (0, 1) for n in names)
