@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from adpulse.functions.metrics import is_click, is_impression, utc_date
 
 
+def _publisher_sets(reached: DataFrame) -> DataFrame:
+    """Every set of publishers (a sorted array) that some device has, and how many devices have it."""
+    return (
+        reached.groupBy("device_id").agg(F.array_sort(F.collect_list("publisher_id")).alias("publishers"))
+        .groupBy("publishers").agg(F.count(F.lit(1)).alias("devices"))
+    )
+
+
 def publisher_overlap(events: DataFrame) -> DataFrame:
     """Devices that every two publishers share and reach together.
 
@@ -15,10 +23,7 @@ def publisher_overlap(events: DataFrame) -> DataFrame:
     for each distinct set and not for each device.
     """
     reached = events.select("device_id", "publisher_id").distinct()
-    sets = (
-        reached.groupBy("device_id").agg(F.array_sort(F.collect_list("publisher_id")).alias("publishers"))
-        .groupBy("publishers").agg(F.count(F.lit(1)).alias("devices"))
-    )
+    sets = _publisher_sets(reached)
     single = reached.groupBy("publisher_id").agg(F.count(F.lit(1)).alias("devices"))
     first = sets.where(F.size("publishers") > 1).select("devices", "publishers", F.posexplode("publishers").alias("at", "publisher_a"))
     later = F.slice("publishers", F.col("at") + 2, F.size("publishers"))
@@ -33,6 +38,30 @@ def publisher_overlap(events: DataFrame) -> DataFrame:
     )
 
 
+def reach_plan(events: DataFrame) -> DataFrame:
+    """Publishers in the order to book them, each adding the most devices not yet reached.
+
+    Ties go to the smaller publisher_id; the plan ends when every device is reached. Each place
+    takes one job over the sets of publishers that no place before it covers, and only
+    the chosen publisher returns to the driver.
+    """
+    reached = events.select("device_id", "publisher_id").distinct()
+    sets = _publisher_sets(reached).checkpoint()
+    by_publisher = lambda rows: rows.select(F.explode("publishers").alias("publisher_id"), "devices").groupBy("publisher_id")
+    total = sets.agg(F.sum("devices")).first()[0]
+    places, reach, left = [], 0, sets
+    while best := by_publisher(left).agg(F.sum("devices").alias("n")).orderBy(F.desc("n"), "publisher_id").first():
+        reach += best["n"]
+        places.append((len(places) + 1, best["publisher_id"], best["n"], reach, reach / total))
+        left = sets.where(~F.arrays_overlap("publishers", F.lit([place[1] for place in places])))
+    plan = sets.sparkSession.createDataFrame(
+        places, "rank int, publisher_id string, new_devices long, reach long, reach_share double"
+    )
+    return plan.join(by_publisher(sets).agg(F.sum("devices").alias("devices")), "publisher_id").select(
+        "rank", "publisher_id", "devices", "new_devices", "reach", "reach_share"
+    )
+
+
 def click_attribution(events: DataFrame) -> DataFrame:
     """Each click with the latest impression of its campaign on its device up to then.
 

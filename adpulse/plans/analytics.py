@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import utc_date
-from adpulse.operators import audiences, audit, bookings, ingest, reports, rollups
+from adpulse.operators import audiences, audit, bookings, ingest, invalid_traffic, reports, rollups
 from adpulse.session import now_utc, use_utc
 from adpulse.sources import tables
 
@@ -194,6 +194,16 @@ def overlap_of_publishers(spark: SparkSession, root: str) -> DataFrame:
     return audiences.publisher_overlap(clean_events(spark, root))
 
 
+def plan_of_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Publishers in the order that reaches new devices fastest."""
+    return audiences.reach_plan(clean_events(spark, root))
+
+
+def suspicious_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and publishers whose traffic looks automated."""
+    return invalid_traffic.invalid_traffic(clean_events(spark, root))
+
+
 def reach_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Devices that each campaign has reached, day by day since its start."""
     return audiences.reach_curve(clean_events(spark, root))
