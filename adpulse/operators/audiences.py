@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import is_click, is_impression, utc_date
 
+#: Publishers that may get their places in a reach plan in one round.
+AT_ONCE = 50
+
 
 def _publisher_sets(reached: DataFrame) -> DataFrame:
     """Every set of publishers (a sorted array) that some device has, and how many devices have it."""
@@ -41,18 +44,23 @@ def publisher_overlap(events: DataFrame) -> DataFrame:
 def reach_plan(events: DataFrame) -> DataFrame:
     """Publishers in the order to book them, each adding the most devices not yet reached.
 
-    Ties go to the smaller publisher_id; the plan ends when every device is reached. Each place
-    takes one job over the sets of publishers that no place before it covers, and only
-    the chosen publisher returns to the driver.
+    Ties go to the smaller publisher_id; the plan ends when every device is reached. A round
+    looks at the AT_ONCE publishers with the most new devices. Their order holds up to the
+    first one that shares a new device with one before it, as the others can only lose; so
+    all before that one get their places together.
     """
     reached = events.select("device_id", "publisher_id").distinct()
     sets = _publisher_sets(reached).checkpoint()
     by_publisher = lambda rows: rows.select(F.explode("publishers").alias("publisher_id"), "devices").groupBy("publisher_id")
     total = sets.agg(F.sum("devices")).first()[0]
     places, reach, left = [], 0, sets
-    while best := by_publisher(left).agg(F.sum("devices").alias("n")).orderBy(F.desc("n"), "publisher_id").first():
-        reach += best["n"]
-        places.append((len(places) + 1, best["publisher_id"], best["n"], reach, reach / total))
+    while best := by_publisher(left).agg(F.sum("devices").alias("n")).orderBy(F.desc("n"), "publisher_id").limit(AT_ONCE).collect():
+        leading = F.lit([row["publisher_id"] for row in best])
+        found = F.array_sort(F.transform(F.array_intersect("publishers", leading), lambda p: F.array_position(leading, p)))
+        shared = left.agg(F.min(F.get(found, F.lit(1)))).first()[0] or len(best) + 1
+        for row in best[: shared - 1]:
+            reach += row["n"]
+            places.append((len(places) + 1, row["publisher_id"], row["n"], reach, reach / total))
         left = sets.where(~F.arrays_overlap("publishers", F.lit([place[1] for place in places])))
     plan = sets.sparkSession.createDataFrame(
         places, "rank int, publisher_id string, new_devices long, reach long, reach_share double"
