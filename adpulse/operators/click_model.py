@@ -8,9 +8,13 @@ scored. The model is a gradient-boosted tree classifier inside one
 ``PipelineModel``, saved with its version and feature layout so that a
 reloaded model scores identically.
 
+The trees see the price as one of 32 ranges with about equally many events. Events that
+are then equal train as one row with their number as its weight, so the time to grow the
+trees does not depend on how many events there are.
+
 Training, scoring and evaluation are distributed Spark ML jobs; only the
-category vocabularies (distinct values) and the importance vector reach the
-driver.
+category vocabularies (distinct values), the price ranges and the importance vector reach
+the driver.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +63,13 @@ def is_held_out(event_id: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(HOLDOUT_SEED), event_id), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def feature_stages() -> list:
+def feature_stages(numeric: list[str] = NUMERIC) -> list:
     indexed = [f"{c}_index" for c in CATEGORICAL]
     onehot = [f"{c}_onehot" for c in CATEGORICAL]
     return [
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
-        VectorAssembler(inputCols=NUMERIC + onehot, outputCol="features"),
+        VectorAssembler(inputCols=numeric + onehot, outputCol="features"),
     ]
 
 
@@ -98,16 +102,39 @@ def new_version(as_of: dt.datetime) -> str:
     return f"ctr-{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
 
+def price_ranges(rows: DataFrame) -> Bucketizer:
+    """Numbers up to ``maxBins`` price ranges that hold about equally many rows each."""
+    bins = GBT_PARAMS["maxBins"]
+    edges = sorted(set(rows.approxQuantile("bid_price", [i / bins for i in range(1, bins)], 0.001))) or [0.0]
+    return Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="bid_price", outputCol="price_range")
+
+
+def weighted_rows(rows: DataFrame, ranges: Bucketizer) -> DataFrame:
+    """One row for all rows that are equal to the trees, with their number as ``weight``."""
+    alike = ranges.transform(rows).groupBy("label", "price_range", "hour_of_day", *CATEGORICAL)
+    return alike.agg(F.min("bid_price").alias("bid_price"), F.count(F.lit(1)).alias("weight")).drop("price_range")
+
+
 def train(rows: DataFrame, as_of: dt.datetime) -> TrainedModel:
     """Fit the feature stages and a gradient-boosted tree classifier on ``rows``."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select("label", *INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS)
-        model = Pipeline(stages=feature_stages() + [gbt]).fit(rows)
+        ranges = price_ranges(rows)
+        weighted = weighted_rows(rows, ranges).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = weighted.agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("clicks")).first()
     finally:
         rows.unpersist()
-    return TrainedModel(new_version(as_of), model, int(stats["n"]), float(stats["rate"] or 0.0))
+    try:
+        gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", **GBT_PARAMS)
+        # A bucket counts as a category; as a plain number, ranges stay in their order.
+        ordered = SQLTransformer(statement="SELECT *, price_range + 0.0D AS price_rank FROM __THIS__")
+        stages = feature_stages(["price_rank", "hour_of_day"])
+        model = Pipeline(stages=[*stages[:-1], ranges, ordered, stages[-1], gbt]).fit(weighted)
+    finally:
+        weighted.unpersist()
+    n = int(stats["n"] or 0)
+    return TrainedModel(new_version(as_of), model, n, stats["clicks"] / n if n else 0.0)
 
 
 def save(spark: SparkSession, trained: TrainedModel, folder: str) -> str:

@@ -87,3 +87,11 @@ def test_feature_rows_have_one_indicator_per_group(spark, sf0001):
             group = r.features[start : start + len(values)]
             assert sum(group) == 1.0 and group[values.index(getattr(r, col))] == 1.0
             start += len(values)
+
+
+def test_equal_events_train_as_one_weighted_row(planted):
+    ranges = cm.price_ranges(planted)
+    once = cm.weighted_rows(planted, ranges)
+    many = cm.weighted_rows(planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))), ranges)
+    assert many.count() == once.count()
+    assert (once.agg(F.sum("weight")).first()[0], many.agg(F.sum("weight")).first()[0]) == (6000, 120000)
