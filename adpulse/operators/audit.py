@@ -93,8 +93,13 @@ def rejection_summary(validated: DataFrame) -> DataFrame:
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """Event ids (UUID form, any case, lower-cased) that arrive more than once,
-    with how many distinct payloads and arrival times their copies carry."""
+    with how many distinct payloads and arrival times their copies carry.
+
+    Copies are compared only for ids that repeat, which counting the ids alone finds.
+    """
     keyed = raw.where(validation.is_uuid(F.col("event_id"))).withColumn("event_id", F.lower("event_id"))
+    repeated = keyed.groupBy("event_id").count().where("count > 1")
+    keyed = keyed.join(repeated, "event_id", "left_semi")
     payload = F.struct(*[F.col(c) for c in schemas.EVENT_FIELDS])
     grouped = keyed.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -104,7 +109,7 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_arrival"),
         F.max("created_at").alias("last_arrival"),
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return grouped.select(
         "event_id",
         "copies",
         "distinct_payloads",
