@@ -42,6 +42,8 @@ def event_dates(events: DataFrame) -> list[dt.date]:
 
 def new_events(wh: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     """Events whose id no other load has stored yet."""
+    if wh.events(rerun=load_id).isEmpty():
+        return events
     return events.join(wh.taken_ids(events, load_id), on="event_id", how="left_anti")
 
 
@@ -73,6 +75,8 @@ def earliest_copies(wh: Warehouse, events: DataFrame, load_id: str) -> tuple[Dat
         if c not in events.columns:
             events = events.withColumn(c, F.lit(None).cast(EVENT_STORE[c].dataType))
     stored = wh.events(rerun=load_id)
+    if stored.isEmpty():
+        return events, None
     arrivals = events.select("event_id", F.col("created_at").alias("arrives"))
     known = stored.select("event_id", "created_at").join(arrivals, "event_id").groupBy("event_id").agg(
         F.max(F.col("created_at") >= F.col("arrives")).alias("contested")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse import schemas
+from adpulse.sources.gathering import gathered
 
 ARCHIVE = T.StructType(
     schemas.CLEAN_EVENTS.fields
@@ -39,8 +40,9 @@ def archive_batch(events: DataFrame, path: str, batch_id: str | Column) -> None:
         (F.lit(batch_id) if isinstance(batch_id, str) else batch_id).alias("batch_id"),
     )
     (
-        rows.hint("rebalance", "year", "month", "day")
+        gathered(rows, "year", "month", "day")
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day", "batch_id")
         .parquet(path)

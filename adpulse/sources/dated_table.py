@@ -94,7 +94,7 @@ class DatedTable:
             own = _of_dates(before, dates)
             change = f"change={number + 1:012d}-{uuid.uuid4().hex[:12]}"
             rows = make(self._rows(own)).select(*self.schema.fieldNames())
-            rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{self.path}/{change}")
+            rows.hint("rebalance", "date").write.option("compression", "zstd").partitionBy("date").parquet(f"{self.path}/{change}")
             written = self._files().globStatus(self._hadoop_path(change, "date=*")) or []
             new = {f.getPath().getName(): change for f in written}
             latest = before

@@ -36,6 +36,7 @@ from adpulse import schemas
 from adpulse.functions.joins import present_in
 from adpulse.operators.merge import merge_keyed
 from adpulse.sources.dated_table import DatedTable
+from adpulse.sources.gathering import gathered
 
 EVENT_STORE = T.StructType(
     schemas.CLEAN_EVENTS.fields
@@ -316,12 +317,14 @@ class Warehouse:
                 rows = rows.withColumn(c, F.lit(None).cast(EVENT_STORE[c].dataType))
         if "event_date" not in rows.columns:
             rows = rows.withColumn("event_date", F.to_date("timestamp"))
-        rows = rows.withColumn("load_id", F.lit(load_id)).select(*EVENT_STORE.fieldNames())
         (
-            rows.hint("rebalance", "event_date")
+            gathered(rows, "event_date")
+            .withColumn("load_id", F.lit(load_id))
+            .select(*EVENT_STORE.fieldNames())
             .sortWithinPartitions("event_date", "campaign_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy("event_date", "load_id")
             .parquet(self.events_path)
         )
@@ -350,9 +353,10 @@ class Warehouse:
             part = part.select(*PARTIALS.fieldNames())
             rows = part if rows is None else rows.unionByName(part)
         (
-            rows.hint("rebalance", "kind", "date")
+            gathered(rows, "kind", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy("kind", "date", "load_id")
             .parquet(self.partials_path)
         )
