@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schemas
+from adpulse.functions.ids import packed, unpacked
 from adpulse.operators import ingest, partials, rollups
 from adpulse.sources.store import EVENT_STORE, Warehouse
 
@@ -77,10 +78,10 @@ def earliest_copies(wh: Warehouse, events: DataFrame, load_id: str) -> tuple[Dat
     stored = wh.events(rerun=load_id)
     if stored.isEmpty():
         return events, None
-    arrivals = events.select("event_id", F.col("created_at").alias("arrives"))
-    known = stored.select("event_id", "created_at").join(arrivals, "event_id").groupBy("event_id").agg(
+    key = packed(F.col("event_id")).alias("key")
+    known = stored.select(key, "created_at").join(events.select(key, F.col("created_at").alias("arrives")), "key").groupBy("key").agg(
         F.max(F.col("created_at") >= F.col("arrives")).alias("contested")
-    ).checkpoint()
+    ).select(unpacked(F.col("key")).alias("event_id"), "contested").checkpoint()
     kept, contested = events.join(known, "event_id", "left_anti"), known.where("contested").select("event_id")
     if contested.isEmpty():
         return _with_replaced_later(wh, events, kept, load_id), None

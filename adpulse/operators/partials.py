@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schemas
+from adpulse.functions.ids import packed, unpacked
 from adpulse.functions.metrics import ctr, exact_mean, is_click, is_ctv_impression, is_impression
 from adpulse.sources.store import DATED, Warehouse
 
@@ -63,7 +64,7 @@ def record(wh: Warehouse, load_id: str) -> None:
             "publisher_id",
             "event_type",
             "content_type",
-            "device_id",
+            packed(F.col("device_id")).alias("device_id"),
             "bid_price",
             F.col("event_date").alias("date"),
             F.date_trunc("hour", "timestamp").alias("hour"),
@@ -116,8 +117,9 @@ def _distinct_count(wh: Warehouse, name: str, keys: list[str], member: str, date
 
 
 def _left(wh: Warehouse, name: str, members: list[str], dates: list[dt.date]) -> DataFrame:
-    """Members that still have events."""
-    return wh.partial(name, dates).groupBy(*members).agg(F.sum("events").alias("events")).where("events > 0")
+    """Members that still have events; devices are packed, as they make up most of what moves."""
+    parts = wh.partial(name, dates).withColumn("device_id", packed(F.col("device_id")))
+    return parts.groupBy(*members).agg(F.sum("events").alias("events")).where("events > 0")
 
 
 def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -> DataFrame:
@@ -169,7 +171,7 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
         )
     if name == "device_sketches":
         keys = ["campaign_id", "date"]
-        return _left(wh, "device_days", [*keys, "device_id"], dates).groupBy(*keys).agg(F.hll_sketch_agg("device_id").alias("devices"))
+        return _left(wh, "device_days", [*keys, "device_id"], dates).groupBy(*keys).agg(F.hll_sketch_agg(unpacked(F.col("device_id"))).alias("devices"))
     raise ValueError(f"unknown rollup {name}")
 
 

@@ -342,13 +342,13 @@ class Warehouse:
 
     def write_partials(self, frames: dict[str, DataFrame], load_id: str) -> None:
         """Store one load's partial rows of every kind in one job, replacing
-        that load's earlier ones."""
+        that load's earlier ones. Their device ids come packed."""
         rows = None
         for kind, frame in frames.items():
             part = frame
             for f in PARTIALS.fields:
                 if f.name not in part.columns and f.name not in ("kind", "load_id"):
-                    part = part.withColumn(f.name, F.lit(None).cast(f.dataType))
+                    part = part.withColumn(f.name, F.lit(None).cast("binary" if f.name == "device_id" else f.dataType))
             part = part.withColumn("kind", F.lit(kind)).withColumn("load_id", F.lit(load_id))
             part = part.select(*PARTIALS.fieldNames())
             rows = part if rows is None else rows.unionByName(part)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import packed, unpacked
-from adpulse.operators import maintenance
+from adpulse.operators import maintenance, partials
 from adpulse.sources.store import Warehouse
 from tests.made_up import UUID, event, events_of, plan_of
 
@@ -26,3 +28,13 @@ def test_events_for_an_empty_store_are_stored_without_a_join(spark, tmp_path):
     maintenance.store_new_events(wh, events, "one")
     maintenance.store_new_events(wh, events, "two")
     assert [(r.event_id, r.device_id, r.load_id) for r in wh.events().collect()] == [(UUID, f"dev_{UUID}", "one")]
+
+
+def test_devices_are_counted_by_packed_ids(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.init_tables()
+    events = events_of(spark, [event(UUID), event(UUID, arrived=2), event(UUID.replace("0", "1"))])
+    maintenance.ingest_landing(wh, events, dt.datetime(2026, 3, 11), "one")
+    members = partials._left(wh, "device_days", ["campaign_id", "date", "device_id"], [dt.date(2026, 3, 10)])
+    assert members.select(F.length("device_id"), "events").collect() == [(21, 2)]
+    assert [r.device_id for r in wh.partial("device_days", [dt.date(2026, 3, 10)]).collect()] == [f"dev_{UUID}"]
