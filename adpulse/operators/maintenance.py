@@ -41,6 +41,11 @@ def event_dates(events: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in events.select(F.to_date("timestamp").alias("d")).distinct().collect() if r[0])
 
 
+def stored_dates(wh: Warehouse, load_id: str) -> list[dt.date]:
+    """Event dates that a load has stored; its folders tell them."""
+    return sorted(r[0] for r in wh.load_events(load_id).select("event_date").distinct().collect())
+
+
 def new_events(wh: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     """Events whose id no other load has stored yet."""
     if wh.events(rerun=load_id).isEmpty():
@@ -140,12 +145,18 @@ def ingest_landing(
     crash between append and refresh still refreshes them.
     """
     _, rejected = ingest.split_valid(raw)
-    clean = ingest.with_event_date(ingest.clean_events(raw, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dates = event_dates(clean) if with_dates else []
-        replaced = store_earliest(wh, clean, load_id)
-    finally:
-        clean.unpersist()
+    clean = ingest.with_event_date(ingest.clean_events(raw, as_of))
+    if wh.events(rerun=load_id).isEmpty():
+        # Nothing to compare with, so the events are needed once and never cached.
+        store_events(wh, clean, load_id)
+        dates, replaced = stored_dates(wh, load_id) if with_dates else [], []
+    else:
+        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = event_dates(clean) if with_dates else []
+            replaced = store_earliest(wh, clean, load_id)
+        finally:
+            clean.unpersist()
     rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.write_rejected(rejected, load_id)
