@@ -23,6 +23,8 @@ from adpulse.functions import ids, validation
 from adpulse.functions.metrics import round_price
 
 POSITION = ["kafka_partition", "kafka_offset"]
+#: Which of the records that share an event id counts: the smallest. No two records have one position.
+_FIRST = ["created_at", *POSITION]
 _TEXT_FIELDS = [c for c in schemas.EVENT_FIELDS if c not in ("timestamp", "bid_price")]
 
 # ISO-8601 date and time with an optional fraction and an optional Z or offset.
@@ -48,18 +50,22 @@ def _kind(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
-def parse_object(payload: Column) -> tuple[Column, Column]:
-    """(the payload as a variant, whether it is one JSON object and nothing else).
+def parse_object(rows: DataFrame) -> DataFrame:
+    """``rows`` with their payload as a variant ``_v``, and ``_object``: whether it is one JSON object and nothing else.
 
     The parser stops after the first value and ignores what follows, so the payload
-    is parsed as the only element of a list in an object with one key.
+    is parsed as the only element of a list in an object with one key. Each step is a column
+    that later ones read, so that a payload is parsed once and not again for every field.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), payload, F.lit("]}")))
-    value = F.try_variant_get(wrapped, "$.v[0]", "variant")
-    alone = F.try_variant_get(wrapped, "$.v[1]", "variant").isNull() & (
-        F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 1
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), F.col("payload"), F.lit("]}")))
+    alone = F.try_variant_get("_wrapped", "$.v[1]", "variant").isNull() & (
+        F.size(F.try_variant_get("_wrapped", "$", "map<string,variant>")) == 1
     )
-    return value, F.coalesce(F.schema_of_variant(value).startswith("OBJECT") & alone, F.lit(False))
+    found = rows.withColumn("_wrapped", wrapped).select(
+        *rows.columns, F.try_variant_get("_wrapped", "$.v[0]", "variant").alias("_v"), alone.alias("_alone")
+    )
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT") & F.col("_alone"), F.lit(False))
+    return found.withColumn("_object", is_object).drop("_alone")
 
 
 def parse_records(positions: DataFrame) -> DataFrame:
@@ -69,25 +75,32 @@ def parse_records(positions: DataFrame) -> DataFrame:
     apply, with ``bad_timestamp`` for time text that is not ISO-8601 and
     ``bad_price`` for a price that is not a JSON number.
     """
-    v, is_object = parse_object(F.col("payload"))
+    v = F.col("_v")
     null_payload = F.col("payload").isNull() | (F.col("payload") == F.lit(""))
-    ts_text = _field(v, "timestamp")
-    ts_kind = _kind(v, "timestamp")
-    ts_value = ts_text.try_cast("timestamp")
-    price_kind = _kind(v, "bid_price")
+    ts_text, price_kind = F.col("_ts_text"), F.col("_price_kind")
     price_is_number = F.coalesce(price_kind.rlike(_NUMBER_KIND), F.lit(False))
-    price_value = _field(v, "bid_price", "decimal(38,30)")
-    id_text = _field(v, "event_id")
-    parsed = positions.select(
+    fields = parse_object(positions).select(
         *POSITION,
         "broker_time",
         null_payload.alias("_null_payload"),
-        is_object.alias("_object"),
-        id_text.alias("_payload_id"),
-        F.when(ts_kind == "STRING", F.when(ts_text.rlike(ISO_TIMESTAMP), ts_value)).alias("timestamp"),
-        (ts_kind.isNull() | (ts_kind == _JSON_NULL)).alias("_ts_missing"),
+        "_object",
+        _field(v, "event_id").alias("_payload_id"),
+        _field(v, "timestamp").alias("_ts_text"),
+        _kind(v, "timestamp").alias("_ts_kind"),
         *[_field(v, c).alias(c) for c in _TEXT_FIELDS],
-        F.when(price_is_number, price_value).alias("bid_price"),
+        _field(v, "bid_price", "decimal(38,30)").alias("_price"),
+        _kind(v, "bid_price").alias("_price_kind"),
+    )
+    parsed = fields.select(
+        *POSITION,
+        "broker_time",
+        "_null_payload",
+        "_object",
+        "_payload_id",
+        F.when((F.col("_ts_kind") == "STRING") & ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp")).alias("timestamp"),
+        (F.col("_ts_kind").isNull() | (F.col("_ts_kind") == _JSON_NULL)).alias("_ts_missing"),
+        *_TEXT_FIELDS,
+        F.when(price_is_number, F.col("_price")).alias("bid_price"),
         (price_kind.isNull() | (price_kind == _JSON_NULL)).alias("_price_missing"),
         price_is_number.alias("_price_number"),
     )
@@ -151,7 +164,7 @@ def settle(parsed: DataFrame, taken_ids: DataFrame | None, as_of: dt.datetime) -
         valid = valid.withColumn("_taken", F.lit(False))
     contenders = valid.where(~F.col("_taken"))
     winners = contenders.groupBy("event_id").agg(
-        F.min(F.struct("created_at", "kafka_partition", "kafka_offset")).alias("_w")
+        F.min(F.struct(*_FIRST)).alias("_w")
     )
     settled = valid.join(winners, "event_id", "left").withColumn(
         "status",
@@ -162,8 +175,8 @@ def settle(parsed: DataFrame, taken_ids: DataFrame | None, as_of: dt.datetime) -
             F.lit("success"),
         ).otherwise(F.lit("skipped")),
     )
-    events = settled.where(F.col("status") == "success").select(
-        *schemas.CLEAN_EVENT_COLUMNS, *POSITION
+    events = contenders.groupBy("event_id").agg(F.min(F.struct(*_FIRST, *schemas.EVENT_FIELDS)).alias("_w")).select(
+        "event_id", *[F.col(f"_w.{c}").alias(c) for c in (*schemas.EVENT_FIELDS, "created_at", *POSITION)]
     )
     processed = F.lit(as_of).cast("timestamp")
     ok_log = settled.select(

@@ -36,7 +36,8 @@ def ingest_topic_batch(wh: Warehouse, records: DataFrame, as_of: dt.datetime, lo
         dates = maintenance.event_dates(messages.as_events(parsed.where(F.size("reasons") == 0)))
         first, _ = messages.settle(parsed, None, as_of)
         kept, lost = maintenance.earliest_copies(wh, first, load_id)
-        beaten = first.join(kept.select("event_id"), "event_id", "left_anti").select("event_id").checkpoint()
+        # Without other events in the store nothing is beaten, and there is nothing to look for.
+        beaten = None if kept is first else first.join(kept.select("event_id"), "event_id", "left_anti").select("event_id").checkpoint()
         _, log = messages.settle(parsed, beaten, as_of)
         replaced = maintenance.store_in_place(wh, kept, lost, load_id)
         wh.write_log(log, load_id)
