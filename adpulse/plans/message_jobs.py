@@ -82,12 +82,12 @@ def manual_backfill(spark: SparkSession, root: str) -> DataFrame:
 def combined_events(spark: SparkSession, root: str, as_of) -> DataFrame:
     """Clean events of the feed, the topic and manual submissions, one per
     event id across sources (earliest arrival kept)."""
-    feed = ingest.clean_events(tables.landing_events(spark, root, with_position=True), as_of)
-    parsed = messages.parse_records(messages.distinct_positions(tables.topic_records(spark, root)))
+    # Checkpointed, since a filter on the reasons would otherwise parse every payload again for each rule.
+    parsed = messages.parse_records(messages.distinct_positions(tables.topic_records(spark, root))).checkpoint()
     topic, _ = messages.settle(parsed, None, as_of)
     manual, _, _ = messages.settle_manual(tables.manual_submissions(spark, root), as_of)
-    union = feed.unionByName(topic.select(*schemas.CLEAN_EVENT_COLUMNS)).unionByName(manual)
-    return ingest.first_copy_per_id(union, [F.col("created_at")])
+    others = topic.select(*schemas.CLEAN_EVENT_COLUMNS).unionByName(manual)
+    return ingest.clean_events(tables.landing_events(spark, root, with_position=True), as_of, others=others)
 
 
 def combined_daily_metrics(spark: SparkSession, root: str) -> DataFrame:

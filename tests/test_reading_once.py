@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from adpulse.operators import messages
+from adpulse.operators import ingest, messages
 from adpulse.sources.store import Warehouse
 from adpulse.streaming.topic import ingest_topic_batch
-from tests.made_up import UUID, plan_of
+from tests.made_up import UUID, event, events_of, plan_of
 
 AS_OF = dt.datetime(2026, 3, 11)
 
@@ -39,3 +39,12 @@ def test_the_first_topic_batch_does_not_search_for_beaten_records(spark, tmp_pat
     assert taken == []
     assert [(r.event_id, r.kafka_offset) for r in wh.events().collect()] == [(UUID, 0)]
     assert [r.status for r in wh.ingestion_log().orderBy("kafka_offset").collect()] == ["success", "skipped"]
+
+
+def test_events_from_elsewhere_are_deduplicated_with_the_landing_ones(spark):
+    other = UUID.replace("0", "1")
+    feed = events_of(spark, [event(UUID, arrived=3), event(UUID, arrived=2), event(other, arrived=1)])
+    elsewhere = ingest.clean_events(events_of(spark, [event(UUID, "7.0", arrived=1), event(other, "7.0", arrived=2)]), AS_OF)
+    found = ingest.clean_events(feed, AS_OF, others=elsewhere)
+    assert {(r.event_id, int(r.bid_price)) for r in found.collect()} == {(UUID, 7), (other, 1)}
+    assert plan_of(ingest.clean_events(feed, AS_OF, others=feed.select(*found.columns))).count("Aggregate") == 1
