@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from adpulse.operators import ingest, messages
+from adpulse.plans.stream_jobs import UNKNOWN_ARRIVAL, split_by_arrival
 from adpulse.sources.store import Warehouse
 from adpulse.streaming.topic import ingest_topic_batch
 from tests.made_up import UUID, event, events_of, plan_of
@@ -48,3 +51,14 @@ def test_events_from_elsewhere_are_deduplicated_with_the_landing_ones(spark):
     found = ingest.clean_events(feed, AS_OF, others=elsewhere)
     assert {(r.event_id, int(r.bid_price)) for r in found.collect()} == {(UUID, 7), (other, 1)}
     assert plan_of(ingest.clean_events(feed, AS_OF, others=feed.select(*found.columns))).count("Aggregate") == 1
+
+
+def test_an_arrival_batch_reads_its_own_rows_only(spark, tmp_path):
+    feed = events_of(spark, [event(None, str(n), arrived=n) for n in (1, 2, 3, 5, 3)] + [event(UUID, arrived=None)])
+    feed = feed.withColumn("source_position", F.col("bid_price").cast("string"))
+    first = dt.datetime(2026, 3, 10, 1)
+    batch = split_by_arrival(feed, first, dt.timedelta(hours=2), str(tmp_path / "arrivals"))
+    assert [sorted(int(r.bid_price) for r in batch(n).collect()) for n in range(3)] == [[1, 2], [3, 3], [5]]
+    assert [r.event_id for r in batch(UNKNOWN_ARRIVAL).collect()] == [UUID]
+    assert batch(0).columns == feed.columns
+    assert "PartitionFilters: [isnotnull(arrival" in batch(0)._jdf.queryExecution().toString()
