@@ -171,7 +171,12 @@ def folded(wh: Warehouse, name: str, dates: list[dt.date], as_of: dt.datetime) -
         )
     if name == "device_sketches":
         keys = ["campaign_id", "date"]
-        return _left(wh, "device_days", [*keys, "device_id"], dates).groupBy(*keys).agg(F.hll_sketch_agg(unpacked(F.col("device_id"))).alias("devices"))
+        if wh.replaced() is None:
+            # Every recorded device still has its events, and a sketch takes a repeated one once.
+            members = wh.partial("device_days", dates)
+        else:
+            members = _left(wh, "device_days", [*keys, "device_id"], dates).withColumn("device_id", unpacked(F.col("device_id")))
+        return members.groupBy(*keys).agg(F.hll_sketch_agg("device_id").alias("devices"))
     raise ValueError(f"unknown rollup {name}")
 
 

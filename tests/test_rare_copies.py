@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adpulse.functions.joins import maybe_among
-from adpulse.operators import ingest
+from adpulse.operators import ingest, maintenance, partials
+from adpulse.sources.store import Warehouse
 from tests.made_up import UUID, event, events_of, plan_of
 
 AS_OF = dt.datetime(2026, 3, 11)
@@ -35,3 +36,12 @@ def test_events_that_occur_once_are_not_grouped(spark):
     assert [int(r.bid_price) for r in found if r.event_id == UUID] == [2]
     assert {r.created_at for r in found if r.event_id in others} == {AS_OF}
     assert "Union" in plan_of(ingest.clean_events(feed, AS_OF))
+
+
+def test_device_summaries_are_made_without_listing_devices_first(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.init_tables()
+    maintenance.ingest_landing(wh, events_of(spark, [event(UUID), event(None)]), AS_OF, "one")
+    summaries = partials.folded(wh, "device_sketches", [dt.date(2026, 3, 10)], AS_OF)
+    assert plan_of(summaries).count("Aggregate") == 1
+    assert summaries.select(F.hll_sketch_estimate("devices")).collect() == [(1,)]
