@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
+from adpulse.functions.joins import maybe_among
 from adpulse.operators import audiences, extract, ingest, maintenance, partials, reports, rollups
 from adpulse.session import new_warehouse, now_utc, use_utc
 from adpulse.sources import archive, report_json, tables
@@ -156,6 +157,11 @@ def extract_window(
     use_utc(spark)
     # A copy that arrived after the window never wins over one inside it.
     arrived = tables.landing_events(spark, root, with_position=True).where(F.col("created_at") <= F.lit(high))
+    if low > BEGINNING:
+        # Of what arrived before, only copies of ids that arrived again can matter.
+        event_id, recent = F.lower("event_id"), F.col("created_at") > F.lit(low)
+        again = maybe_among(arrived, event_id, arrived.where(recent).select(event_id), "again")
+        arrived = again.where(recent | F.col("again")).drop("again")
     events = ingest.clean_events(arrived, now_utc(), keep_supplied_flag=True)
     kept = extract.arrival_window(events.where("created_at_supplied"), low, high)
     return ingest.with_event_date(kept.select(*schemas.CLEAN_EVENT_COLUMNS))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.joins import maybe_among
 from adpulse.operators import ingest, maintenance, partials
+from adpulse.plans import warehouse_jobs
 from adpulse.sources.store import Warehouse
 from tests.made_up import UUID, event, events_of, plan_of
 
@@ -45,3 +46,15 @@ def test_device_summaries_are_made_without_listing_devices_first(spark, tmp_path
     summaries = partials.folded(wh, "device_sketches", [dt.date(2026, 3, 10)], AS_OF)
     assert plan_of(summaries).count("Aggregate") == 1
     assert summaries.select(F.hll_sketch_estimate("devices")).collect() == [(1,)]
+
+
+def test_a_window_compares_only_ids_that_arrived_in_it(spark, tmp_path, monkeypatch):
+    other, third = UUID.replace("0", "1"), UUID.replace("0", "2")
+    rows = [event(UUID, arrived=1), event(UUID, arrived=5), event(other, arrived=5), event(third, arrived=1), event(None, arrived=5)]
+    events_of(spark, rows).withColumn("bid_price", F.col("bid_price").cast("decimal(18,6)")).write.parquet(str(tmp_path / "ad_events.parquet"))
+    clean, compared = ingest.clean_events, []
+    monkeypatch.setattr(ingest, "clean_events", lambda raw, *a, **k: compared.append(raw.count()) or clean(raw, *a, **k))
+    at = dt.datetime(2026, 3, 10)
+    found = warehouse_jobs.extract_window(spark, str(tmp_path), at + dt.timedelta(hours=2), at + dt.timedelta(hours=6)).collect()
+    assert len(found) == 2 and other in {r.event_id for r in found} and UUID not in {r.event_id for r in found}
+    assert compared == [4]
